@@ -174,7 +174,7 @@ def flatten(messages: DataFrame) -> DataFrame:
     return messages.select("capture_id", "is_response", *flat_columns())
 
 
-def stored_records(messages: DataFrame) -> DataFrame:
+def stored_records(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Historical-tier rows: flattened fields, a deterministic query_id and UTC date parts.
 
     query_id is a SHA-256 of the capture's time, client and bytes' identity
@@ -195,6 +195,7 @@ def stored_records(messages: DataFrame) -> DataFrame:
         *flat_columns(),
         F.col("captured_at").alias("timestamp"),
         *date_parts(F.col("captured_at")),
+        *extra,
     )
 
 
