@@ -140,12 +140,12 @@ def _classified(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_articles(pages: DataFrame, keep_item: bool = False) -> DataFrame:
+def normalize_articles(pages: DataFrame, keep_item: bool = False, keep_position: bool = False) -> DataFrame:
     """Valid articles mapped to news records, repeats kept (columns of NORMALIZED_COLUMNS)."""
     valid = _classified(pages).where(F.col("reason").isNull())
     cols = [c for c in NORMALIZED_COLUMNS if c not in ("year", "month", "day")]
-    out = valid.select(*cols, *date_parts(F.col("timestamp")), *(["item"] if keep_item else []))
-    return out
+    extra = (["item"] if keep_item else []) + (["position"] if keep_position else [])
+    return valid.select(*cols, *date_parts(F.col("timestamp")), *extra)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
@@ -298,3 +298,44 @@ def article_categories(articles: DataFrame, topic_terms: DataFrame) -> DataFrame
         F.coalesce(F.col("_best.topic"), F.col("feed_category")).alias("category"),
         F.coalesce(-F.col("_best.neg"), F.lit(0)).cast("int").alias("best_hits"),
     )
+
+
+def adapt_source(articles: DataFrame, mapping: dict[str, str], category: str | None = None) -> DataFrame:
+    """Map another provider's flat article rows onto the normalized news columns.
+
+    ``mapping`` names, for each of ``title, content, source, author, url,
+    published_at, category, language, fetched_at, page_id``, the provider's
+    column (missing entries become NULL).  The same id, author default, strict
+    time parsing and date parts as the main feed apply, so the rows combine with
+    it and deduplicate against it by ``article_id``.
+    """
+
+    def col(name: str) -> Column:
+        src = mapping.get(name)
+        return F.col(src) if src else F.lit(None)
+
+    published = col("published_at").cast("string")
+    ts = strict_utc_timestamp(published)
+    author = col("author").cast("string")
+    rows = articles.select(
+        col("page_id").cast("long").alias("page_id"),
+        col("fetched_at").cast("timestamp").alias("fetched_at"),
+        article_id(col("url").cast("string"), published).alias("article_id"),
+        col("title").cast("string").alias("title"),
+        col("content").cast("string").alias("content"),
+        col("source").cast("string").alias("source"),
+        F.when(author.isNull() | (author == ""), F.lit("Unknown")).otherwise(author).alias("author"),
+        (F.lit(category) if category else col("category")).cast("string").alias("category"),
+        col("language").cast("string").alias("language"),
+        col("url").cast("string").alias("url"),
+        ts.alias("timestamp"),
+    ).where(F.col("timestamp").isNotNull())
+    return rows.select(*rows.columns, *date_parts(F.col("timestamp")))
+
+
+def combine_sources(main: DataFrame, *others: DataFrame) -> DataFrame:
+    """The main feed's normalized rows plus adapted provider rows, one row per article id."""
+    combined = main.select(*NORMALIZED_COLUMNS)
+    for other in others:
+        combined = combined.unionByName(other.select(*NORMALIZED_COLUMNS))
+    return records(dedup_articles(combined))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.porter import stem_series
 from tidewater.functions.times import as_of_literal
@@ -26,7 +27,7 @@ K1 = 1.2
 B = 0.75
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def porter_stem(words: pd.Series) -> pd.Series:
     return stem_series(words)
 

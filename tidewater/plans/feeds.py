@@ -84,3 +84,63 @@ def feed_topic_messages(spark: SparkSession, root: str) -> DataFrame:
         msgs = _message(stored_records(spark, root, feed), FEEDS[feed].topic, key, fmt)
         out = msgs if out is None else out.unionByName(msgs)
     return out
+
+
+def _audit_rows(spark: SparkSession, root: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(pages per day, per-item rows with day, reason and kept flag) for one feed."""
+    landed = read_table(spark, root, LANDED[feed])
+    when = "captured_at" if feed == "dns" else "fetched_at"
+    pages = landed.select(F.lit(feed).alias("feed"), F.to_date(when).alias("day"))
+    if feed == "github":
+        items = github._classified(landed).select("page_id", "position", "fetched_at", "reason", "event_id")
+        kept = github.dedup_events(github.normalize_events(landed, keep_position=True)).select(
+            "page_id", "position", F.lit(True).alias("kept")
+        )
+        items = items.join(kept, ["page_id", "position"], "left")
+    elif feed == "news":
+        items = news._classified(landed).select("page_id", "position", "fetched_at", "reason", "article_id")
+        normalized = news._classified(landed).where(F.col("reason").isNull()).select(
+            "page_id", "position", "fetched_at", "category", "article_id"
+        )
+        kept = news.dedup_articles(normalized).select("page_id", "position", F.lit(True).alias("kept"))
+        items = items.join(kept, ["page_id", "position"], "left")
+    elif feed == "arxiv":
+        entries = arxiv._entries(landed)
+        items = entries.select("page_id", F.col("entry_index").alias("position"), "fetched_at", "reason")
+        valid = entries.where(F.col("reason").isNull()).select(
+            "page_id", "fetched_at", "version", "id", F.col("entry_index").alias("position")
+        )
+        kept = arxiv.dedup_papers(valid).select("page_id", "position", F.lit(True).alias("kept"))
+        items = items.join(kept, ["page_id", "position"], "left")
+    else:
+        decoded = dns.decode_all(landed)
+        items = decoded.select(
+            F.col("captured_at").alias("fetched_at"),
+            F.when(~F.col("ok"), F.lit("malformed")).alias("reason"),
+            F.col("ok").alias("kept"),
+        )
+    rows = items.select(
+        F.lit(feed).alias("feed"), F.to_date("fetched_at").alias("day"), "reason", F.coalesce("kept", F.lit(False)).alias("kept")
+    )
+    return pages, rows
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day: pages, items, accepted, rejected by reason, and duplicates dropped."""
+    ensure_utc(spark)
+    totals = None
+    for feed in ("github", "news", "arxiv", "dns"):
+        pages, rows = _audit_rows(spark, root, feed)
+        p = pages.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("pages"))
+        r = rows.groupBy("feed", "day").agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+            F.count(F.when(F.col("reason") == "malformed", 1)).alias("malformed"),
+            F.count(F.when(F.col("reason") == "missing_field", 1)).alias("missing_field"),
+            F.count(F.when(F.col("reason") == "bad_timestamp", 1)).alias("bad_timestamp"),
+            F.count(F.when(F.col("reason").isNull() & ~F.col("kept"), 1)).alias("duplicates"),
+        )
+        t = p.join(r, ["feed", "day"], "full")
+        totals = t if totals is None else totals.unionByName(t)
+    counts = ["pages", "items", "accepted", "malformed", "missing_field", "bad_timestamp", "duplicates"]
+    return totals.select("feed", "day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
