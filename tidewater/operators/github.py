@@ -312,11 +312,11 @@ def user_activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFram
     """Per-user sessions split by more than ``gap_minutes`` of silence.
 
     Sessions are an aggregate over ``session_window``, so events are merged
-    into partial sessions before the shuffle on user.  The window's end is
-    exclusive, so the gap is widened by one microsecond to let an event exactly
-    ``gap_minutes`` after the previous one continue the session.
+    into partial sessions before the shuffle on user.  Spark merges a session
+    with the next event when that event starts at or before the session's end,
+    so an event exactly ``gap_minutes`` after the previous one continues it.
     """
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
+    gap = f"{int(gap_minutes)} minutes"
     return (
         events.where(F.col("user").isNotNull())
         .groupBy("user", F.session_window("timestamp", gap).alias("_s"))
