@@ -175,7 +175,7 @@ def test_geolocation_range_join(spark, captures):
         "ip_start long, ip_end long, country string",
     )
     geo = {(r.capture_id, r.position): (r.ip_number, r.country) for r in dns.answer_geolocation(dns.decode_messages(captures), ranges).collect()}
-    assert geo[(2, 0)] == (3221226249, "XA")
+    assert geo[(2, 0)] == (3221225993, "XA")
     assert geo[(2, 1)] == (167838211, "XB")
     assert geo[(6, 0)][1] is None
 

@@ -80,4 +80,4 @@ def test_trending_terms_counts(spark):
             ("c", "rise", base - dt.timedelta(hours=3)), ("d", "fall", base - dt.timedelta(hours=5))]
     df = spark.createDataFrame(rows, "doc_id string, term string, timestamp timestamp")
     out = search.trending_terms(df).where(F.col("window_start") == F.lit(base)).collect()
-    assert [(r.rank, r.term, r.count, r.prev_count, r.growth) for r in out] == [(1, "rise", 2, 1, 1.5)]
+    assert [(r["rank"], r["term"], r["count"], r["prev_count"], r["growth"]) for r in out] == [(1, "rise", 2, 1, 1.5)]

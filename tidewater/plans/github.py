@@ -32,8 +32,14 @@ def github_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return gh.quarantine(_pages(spark, root))
 
 
+DEDUP_COLUMNS = [
+    "event_id", "page_id", "fetched_at", "event_type", "repository", "user", "timestamp", "payload",
+    "year", "month", "day",
+]
+
+
 def github_event_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicated_events(spark, root)
+    return deduplicated_events(spark, root).select(*DEDUP_COLUMNS)
 
 
 def repo_event_facets(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

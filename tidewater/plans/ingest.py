@@ -9,9 +9,10 @@ Idempotence: every table carries ``_batch_id`` as its last partition level and
 a batch writes with dynamic partition overwrite, so running a batch again
 replaces exactly its own files.  Rows already stored by an *earlier* batch are
 removed with an anti join on the feed key, which makes copies that arrive in a
-later poll add nothing.  Because a repeated copy has the same event time, the
-anti join also matches on the date partition columns where the key implies
-them, so the cold table is only read for the days present in the batch.
+later poll add nothing.  Where the key determines the event time (a news id
+hashes the publish time; a DNS capture is its own row) the anti join also
+matches on the date partition columns, so the cold table is only read for the
+days present in the batch.
 """
 
 from __future__ import annotations
@@ -99,6 +100,9 @@ GITHUB = FeedSpec(
     accept=github.normalize_events,
     reject=github.quarantine,
     quarantine_schema=GITHUB_QUARANTINE,
+    # A repeated event id carries no promise of the same created_at, so copies
+    # are matched on the id alone.
+    dated_key=False,
 )
 
 NEWS = FeedSpec(

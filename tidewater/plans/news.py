@@ -30,8 +30,14 @@ def news_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return news.quarantine(_pages(spark, root))
 
 
+DEDUP_COLUMNS = [
+    "article_id", "page_id", "fetched_at", "title", "content", "source", "author", "category", "language",
+    "url", "timestamp", "year", "month", "day",
+]
+
+
 def news_article_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicated_articles(spark, root)
+    return deduplicated_articles(spark, root).select(*DEDUP_COLUMNS)
 
 
 def legacy_text_coercion(spark: SparkSession, root: str) -> DataFrame:
