@@ -8,7 +8,7 @@ null comes back as a variant null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,31 @@ def is_object(v: Column, path: str) -> Column:
 def text_at(v: Column, path: str) -> Column:
     """The value at ``path`` as text; JSON null and absence give NULL."""
     return F.try_variant_get(v, path, "string")
+
+
+def parsed_elements(raw_items: Column, fields) -> Column:
+    """Classify every element of an ``array<string>`` of raw JSON texts in one pass.
+
+    Each element is parsed to a variant exactly once; ``fields(v, raw)`` returns
+    the named columns computed from that variant and the raw text.  The result
+    is an array of structs holding ``item`` (the element's JSON text) and those
+    columns, to be exploded afterwards.  Classifying before the explode keeps
+    the optimizer from pushing a validity filter, with the parse inlined many
+    times, below the point where the element is parsed.
+    """
+    parsed = F.transform(raw_items, lambda raw: F.struct(raw.alias("raw"), F.try_parse_json(raw).alias("v")))
+    return F.transform(
+        parsed,
+        lambda p: F.struct(element_text(p["raw"], p["v"]).alias("item"), *fields(p["v"], p["raw"])),
+    )
+
+
+def explode_elements(df: DataFrame, elements: Column, keep: list) -> DataFrame:
+    """One row per array element with its 0-based ``position`` and the element's fields.
+
+    ``posexplode_outer`` is used and empty rows dropped afterwards, so the
+    optimizer infers no extra filter that would parse the array a second time.
+    """
+    out = df.select(*keep, F.posexplode_outer(elements).alias("position", "_e")).where(F.col("position").isNotNull())
+    names = [c if isinstance(c, str) else None for c in keep]
+    return out.select(*[n for n in names if n], F.col("position").cast("int").alias("position"), "_e.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsontext import element_text, is_object, key_present, kind, text_at
+from tidewater.functions.jsontext import explode_elements, is_object, key_present, kind, parsed_elements, text_at
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 
 RECORD_COLUMNS = [
@@ -57,25 +57,14 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, position, fetched_at, polled_repository, item.
     """
-    return _ok_pages(pages).select(
-        "page_id",
-        "fetched_at",
-        F.get_json_object("request", "$.repository").alias("polled_repository"),
-        F.posexplode("_items").alias("position", "_raw"),
-    ).select(
-        "page_id",
-        F.col("position").cast("int").alias("position"),
-        "fetched_at",
-        "polled_repository",
-        element_text(F.col("_raw"), F.try_parse_json("_raw")).alias("item"),
-    )
+    ok = _ok_pages(pages).withColumn("polled_repository", F.get_json_object("request", "$.repository"))
+    items = explode_elements(ok, parsed_elements(F.col("_items"), lambda v, raw: []), ["page_id", "fetched_at", "polled_repository"])
+    return items.select("page_id", "position", "fetched_at", "polled_repository", "item")
 
 
-def _classified(pages: DataFrame) -> DataFrame:
-    """Every unwrapped item with its parsed fields and first failing reason (NULL if valid)."""
-    items = unwrap_pages(pages).withColumn("_v", F.try_parse_json("item"))
-    v = F.col("_v")
-    item_is_object = F.col("item").startswith("{") & v.isNotNull()
+def _event_fields(v: Column, raw: Column) -> list[Column]:
+    """Validity reason (NULL when valid) and record fields of one parsed event item."""
+    item_is_object = raw.startswith("{") & v.isNotNull()
     id_kind = kind(v, "$.id")
     bad_id = key_present(v, "$.id") & ~F.coalesce(
         id_kind.rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"),
@@ -91,26 +80,30 @@ def _classified(pages: DataFrame) -> DataFrame:
         | ~key_present(v, "$.created_at")
         | ~key_present(v, "$.payload")
     )
-    created = text_at(v, "$.created_at")
-    ts = strict_utc_timestamp(created)
+    ts = strict_utc_timestamp(text_at(v, "$.created_at"))
     reason = (
         F.when(~item_is_object | bad_id, F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
-    return items.select(
-        "page_id",
-        "position",
-        "fetched_at",
-        "item",
+    return [
         reason.alias("reason"),
         text_at(v, "$.id").alias("event_id"),
         text_at(v, "$.type").alias("event_type"),
         text_at(v, "$.repo.name").alias("repository"),
         text_at(v, "$.actor.login").alias("user"),
         ts.alias("timestamp"),
-        F.get_json_object("item", "$.payload").alias("payload"),
-    )
+        F.when(raw.startswith("{"), F.get_json_object(raw, "$.payload")).alias("payload"),
+    ]
+
+
+def _classified(pages: DataFrame) -> DataFrame:
+    """Every unwrapped item with its parsed fields and first failing reason (NULL if valid).
+
+    Each item is parsed once, before the explode (see ``parsed_elements``).
+    """
+    ok = _ok_pages(pages)
+    return explode_elements(ok, parsed_elements(F.col("_items"), _event_fields), ["page_id", "fetched_at"])
 
 
 def normalize_events(pages: DataFrame, keep_position: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsontext import element_text, is_object, key_present, kind, text_at
+from tidewater.functions.jsontext import explode_elements, is_object, key_present, kind, parsed_elements, text_at
 from tidewater.functions.text import clean_markup, count_words, word_tokens
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 from tidewater.operators.github import earliest_copy
@@ -62,11 +62,8 @@ def _ok_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_pages(pages: DataFrame) -> DataFrame:
-    """One row per element of each successful page's ``articles`` array.
-
-    Columns: page_id, position, fetched_at, category, language, item.
-    """
+def _with_articles(pages: DataFrame) -> DataFrame:
+    """Successful pages whose body is a JSON object with an ``articles`` array."""
     ok = _ok_pages(pages).where(
         F.col("_valid_json") & F.col("body").startswith("{") & F.col("_b.articles").isNotNull()
     )
@@ -75,17 +72,20 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
         "fetched_at",
         F.get_json_object("request", "$.category").alias("category"),
         F.get_json_object("request", "$.language").alias("language"),
-        F.posexplode("_b.articles").alias("position", "_raw"),
-    ).select(
-        "page_id",
-        F.col("position").cast("int").alias("position"),
-        "fetched_at",
-        "category",
-        "language",
-        element_text(F.col("_raw"), F.try_parse_json("_raw")).alias("item"),
+        F.col("_b.articles").alias("_items"),
     )
 
 
+def unwrap_pages(pages: DataFrame) -> DataFrame:
+    """One row per element of each successful page's ``articles`` array.
+
+    Columns: page_id, position, fetched_at, category, language, item.
+    """
+    keep = ["page_id", "fetched_at", "category", "language"]
+    items = explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), lambda v, raw: []), keep)
+    return items.select("page_id", "position", "fetched_at", "category", "language", "item")
+
+
 def _author(v: Column) -> Column:
     """Author text: a string as is, other JSON values as JSON text; NULL or empty is Unknown."""
     k = kind(v, "$.author")
@@ -100,10 +100,9 @@ def article_id(url: Column, published_at: Column) -> Column:
     return F.sha2(F.concat(F.coalesce(url, F.lit("None")), published_at), 256)
 
 
-def _classified(pages: DataFrame) -> DataFrame:
-    items = unwrap_pages(pages).withColumn("_v", F.try_parse_json("item"))
-    v = F.col("_v")
-    item_is_object = F.col("item").startswith("{") & v.isNotNull()
+def _article_fields(v: Column, raw: Column) -> list[Column]:
+    """Validity reason (NULL when valid) and record fields of one parsed article."""
+    item_is_object = raw.startswith("{") & v.isNotNull()
     missing = (
         ~key_present(v, "$.title")
         | ~key_present(v, "$.content")
@@ -121,14 +120,7 @@ def _classified(pages: DataFrame) -> DataFrame:
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
     url = text_at(v, "$.url")
-    return items.select(
-        "page_id",
-        "position",
-        "fetched_at",
-        "category",
-        "language",
-        "item",
-        "_v",
+    return [
         reason.alias("reason"),
         article_id(url, published).alias("article_id"),
         text_at(v, "$.title").alias("title"),
@@ -137,7 +129,16 @@ def _classified(pages: DataFrame) -> DataFrame:
         _author(v).alias("author"),
         url.alias("url"),
         ts.alias("timestamp"),
-    )
+    ]
+
+
+def _classified(pages: DataFrame) -> DataFrame:
+    """Every unwrapped article with its fields and first failing reason (NULL if valid).
+
+    Each article is parsed once, before the explode (see ``parsed_elements``).
+    """
+    keep = ["page_id", "fetched_at", "category", "language"]
+    return explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), _article_fields), keep)
 
 
 def normalize_articles(pages: DataFrame, keep_item: bool = False, keep_position: bool = False) -> DataFrame:

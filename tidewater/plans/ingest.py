@@ -17,7 +17,7 @@ days present in the batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +231,19 @@ def _write(df: DataFrame, path: str, partitions: list[str], max_rows: int | None
     w.partitionBy(*partitions, BATCH).parquet(path)
 
 
+def enrich(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
+    """Apply user transforms in order (identity when there are none); errors propagate.
+
+    A step is any function from DataFrame to DataFrame, e.g. one of the
+    enrichment operators (``normalize_logins``-style column additions) or a
+    ``mapInArrow`` wrapper for custom Python logic.  Steps run between
+    validation and the sinks, on every batch and micro-batch.
+    """
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
 def ingest_batch(
     spark: SparkSession,
     landed: DataFrame,
@@ -238,18 +251,19 @@ def ingest_batch(
     spec: FeedSpec,
     batch_id: int,
     as_of: str = "2024-04-01 00:00:00",
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> dict[str, int]:
     """Validate, deduplicate and store one batch of landed rows for ``spec``'s feed.
 
-    Writes the batch's partitions of the cold, hot and quarantine tables and
-    returns their row counts.  Re-running the same ``batch_id`` replaces its
-    own partitions, so a retried or replayed batch neither loses nor repeats
-    rows.
+    Writes the batch's partitions of the cold, hot and quarantine tables.
+    Re-running the same ``batch_id`` replaces its own partitions, so a retried
+    or replayed batch neither loses nor repeats rows.  ``steps`` are user
+    transforms applied to the accepted records (see :func:`enrich`).
     """
     paths = table_paths(out_dir, spec)
     staged = (spec.stage(landed) if spec.stage else landed).persist()
     try:
-        accepted = spec.accept(staged).persist()
+        accepted = enrich(spec.accept(staged), steps).persist()
         fresh = new_records(spark, accepted, out_dir, spec, batch_id)
         keep = spec.record_columns + spec.hot_extra
         fresh = fresh.select(*keep).withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
@@ -288,9 +302,10 @@ def run_feed_ingest(
     feed: str,
     as_of: str = "2024-04-01 00:00:00",
     batch_id: int | None = None,
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
     """Run one batch ingest for ``feed`` and return the cold table read back."""
     spec = FEEDS[feed]
     bid = batch_id if batch_id is not None else next_batch_id(spark, out_dir, spec)
-    ingest_batch(spark, landed, out_dir, spec, bid, as_of=as_of)
+    ingest_batch(spark, landed, out_dir, spec, bid, as_of=as_of, steps=steps)
     return read_cold(spark, out_dir, spec)
