@@ -72,3 +72,26 @@ def explode_elements(df: DataFrame, elements: Column, keep: list) -> DataFrame:
     out = df.select(*keep, F.posexplode_outer(elements).alias("position", "_e")).where(F.col("position").isNotNull())
     names = [c if isinstance(c, str) else None for c in keep]
     return out.select(*[n for n in names if n], F.col("position").cast("int").alias("position"), "_e.*")
+
+
+def stage_elements(df: DataFrame, elements: Column, bad: Column, bad_item: Column, keep: list[str]) -> DataFrame:
+    """Rows for every element of ``elements`` plus one row per container flagged ``bad``.
+
+    ``elements`` is an array of structs with ``item`` and ``reason`` (see
+    :func:`parsed_elements`).  A bad container (e.g. a body that is not valid
+    JSON) gives one row with NULL position, reason ``malformed`` and
+    ``bad_item`` as its item; empty or absent arrays of good containers give no
+    row.  Containers are parsed once for both outcomes.
+    """
+    pre = df.select(*keep, bad.alias("_bad"), F.when(bad, bad_item).alias("_bad_item"), elements.alias("_arr"))
+    ex = pre.select(*keep, "_bad", "_bad_item", F.posexplode_outer("_arr").alias("position", "_e")).where(
+        F.col("position").isNotNull() | F.col("_bad")
+    )
+    fields = [f for f in ex.schema["_e"].dataType.fieldNames() if f not in ("item", "reason")]
+    return ex.select(
+        *keep,
+        F.col("position").cast("int").alias("position"),
+        F.when(F.col("_bad"), F.lit("malformed")).otherwise(F.col("_e.reason")).alias("reason"),
+        F.when(F.col("_bad"), F.col("_bad_item")).otherwise(F.col("_e.item")).alias("item"),
+        *[F.col(f"_e.{f}").alias(f) for f in fields],
+    )

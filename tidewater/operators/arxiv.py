@@ -48,13 +48,25 @@ def _ok_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _entries(pages: DataFrame) -> DataFrame:
-    ok = _ok_pages(pages).where(~F.col("_malformed"))
-    e = ok.select("page_id", "fetched_at", F.posexplode("_feed.entry").alias("entry_index", "e"))
+def stage_entries(pages: DataFrame) -> DataFrame:
+    """Every entry of the well-formed 200 pages, plus one row per malformed page,
+    each with its first failing reason (NULL if valid); bodies are parsed once.
+
+    Columns: page_id, fetched_at, entry_index, reason, entry and the paper fields.
+    """
+    ok = _ok_pages(pages)
+    pre = ok.select(
+        "page_id", "fetched_at", "_malformed", F.when(~F.col("_malformed"), F.col("_feed.entry")).alias("_arr")
+    )
+    e = pre.select(
+        "page_id", "fetched_at", "_malformed", F.posexplode_outer("_arr").alias("entry_index", "e")
+    ).where(F.col("entry_index").isNotNull() | F.col("_malformed"))
     published = F.trim(F.col("e.published"))
     ts = strict_utc_timestamp(published)
-    reason = F.when(F.col("e.id").isNull() | F.col("e.title").isNull(), F.lit("missing_field")).when(
-        ts.isNull(), F.lit("bad_timestamp")
+    reason = (
+        F.when(F.col("_malformed"), F.lit("malformed"))
+        .when(F.col("e.id").isNull() | F.col("e.title").isNull(), F.lit("missing_field"))
+        .when(ts.isNull(), F.lit("bad_timestamp"))
     )
     after_abs = F.substring_index(F.trim(F.col("e.id")), "/abs/", -1)
     version = F.expr("try_cast(nullif(regexp_extract(_after_abs, 'v([0-9]+)$', 1), '') AS INT)")
@@ -76,14 +88,14 @@ def _entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_atom(pages: DataFrame) -> DataFrame:
-    """One paper row per valid Atom entry of well-formed 200 pages, repeats kept.
+def _entries(pages: DataFrame) -> DataFrame:
+    """Entries only (no page rows), each with its reason (NULL if valid)."""
+    return stage_entries(pages).where(F.col("entry_index").isNotNull())
 
-    Columns: page_id, fetched_at, id, version, title, abstract, authors,
-    category, timestamp, year, month, day.
-    """
-    valid = _entries(pages).where(F.col("reason").isNull())
-    return valid.select(
+
+def accepted(staged: DataFrame) -> DataFrame:
+    """Valid entries of a staging as paper rows, repeats kept."""
+    return staged.where(F.col("reason").isNull()).select(
         "page_id",
         "fetched_at",
         "id",
@@ -97,18 +109,25 @@ def parse_atom(pages: DataFrame) -> DataFrame:
     )
 
 
+def rejected(staged: DataFrame) -> DataFrame:
+    """Malformed pages (entry_index NULL) and rejected entries of a staging."""
+    return staged.where(F.col("reason").isNotNull()).select(
+        "page_id", "entry_index", "reason", F.when(F.col("reason") != "malformed", F.col("entry")).alias("entry")
+    )
+
+
+def parse_atom(pages: DataFrame) -> DataFrame:
+    """One paper row per valid Atom entry of well-formed 200 pages, repeats kept.
+
+    Columns: page_id, fetched_at, id, version, title, abstract, authors,
+    category, timestamp, year, month, day.
+    """
+    return accepted(stage_entries(pages))
+
+
 def quarantine(pages: DataFrame) -> DataFrame:
     """Malformed 200 pages (entry_index NULL) and rejected entries with their first reason."""
-    bad_pages = _ok_pages(pages).where(F.col("_malformed")).select(
-        "page_id",
-        F.lit(None).cast("int").alias("entry_index"),
-        F.lit("malformed").alias("reason"),
-        F.lit(None).cast("string").alias("entry"),
-    )
-    bad_entries = _entries(pages).where(F.col("reason").isNotNull()).select(
-        "page_id", "entry_index", "reason", "entry"
-    )
-    return bad_pages.unionByName(bad_entries)
+    return rejected(stage_entries(pages))
 
 
 def dedup_papers(parsed: DataFrame) -> DataFrame:

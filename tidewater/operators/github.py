@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsontext import explode_elements, is_object, key_present, kind, parsed_elements, text_at
+from tidewater.functions.jsontext import (
+    explode_elements,
+    is_object,
+    key_present,
+    kind,
+    parsed_elements,
+    stage_elements,
+    text_at,
+)
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 
 RECORD_COLUMNS = [
@@ -97,22 +105,25 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
     ]
 
 
-def _classified(pages: DataFrame) -> DataFrame:
-    """Every unwrapped item with its parsed fields and first failing reason (NULL if valid).
+def stage_items(pages: DataFrame) -> DataFrame:
+    """Every item of the successful pages, plus one row per malformed page, each with its reason.
 
-    Each item is parsed once, before the explode (see ``parsed_elements``).
+    Bodies and items are parsed once; :func:`accepted` and :func:`rejected`
+    read the two outcomes from this one staging.  Columns: page_id,
+    fetched_at, position, reason, item and the record fields.
     """
     ok = _ok_pages(pages)
-    return explode_elements(ok, parsed_elements(F.col("_items"), _event_fields), ["page_id", "fetched_at"])
+    elements = parsed_elements(F.col("_items"), _event_fields)
+    return stage_elements(ok, elements, F.col("_items").isNull(), F.col("body"), ["page_id", "fetched_at"])
 
 
-def normalize_events(pages: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Valid items mapped to event records, repeats kept.
+def _classified(pages: DataFrame) -> DataFrame:
+    """Items only (no page rows), each with its reason (NULL if valid)."""
+    return stage_items(pages).where(F.col("position").isNotNull())
 
-    Columns: page_id, fetched_at, event_id, event_type, repository, user,
-    timestamp, payload, year, month, day.
-    """
-    valid = _classified(pages).where(F.col("reason").isNull())
+
+def accepted(staged: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Valid items of a staging mapped to event records, repeats kept."""
     cols = [
         "page_id",
         "fetched_at",
@@ -126,7 +137,21 @@ def normalize_events(pages: DataFrame, keep_position: bool = False) -> DataFrame
     ]
     if keep_position:
         cols.insert(1, "position")
-    return valid.select(*cols)
+    return staged.where(F.col("reason").isNull()).select(*cols)
+
+
+def rejected(staged: DataFrame) -> DataFrame:
+    """Rejected pages and items of a staging: page_id, position, reason, item."""
+    return staged.where(F.col("reason").isNotNull()).select("page_id", "position", "reason", "item")
+
+
+def normalize_events(pages: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Valid items mapped to event records, repeats kept.
+
+    Columns: page_id, fetched_at, event_id, event_type, repository, user,
+    timestamp, payload, year, month, day.
+    """
+    return accepted(stage_items(pages), keep_position)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
@@ -136,16 +161,7 @@ def quarantine(pages: DataFrame) -> DataFrame:
     and the body as item; a rejected element gives its position and JSON text.
     Columns: page_id, position, reason, item.
     """
-    bad_pages = _ok_pages(pages).where(F.col("_items").isNull()).select(
-        "page_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit("malformed").alias("reason"),
-        F.col("body").alias("item"),
-    )
-    bad_items = _classified(pages).where(F.col("reason").isNotNull()).select(
-        "page_id", "position", "reason", "item"
-    )
-    return bad_pages.unionByName(bad_items)
+    return rejected(stage_items(pages))
 
 
 def earliest_copy(df: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsontext import explode_elements, is_object, key_present, kind, parsed_elements, text_at
+from tidewater.functions.jsontext import (
+    explode_elements,
+    is_object,
+    key_present,
+    kind,
+    parsed_elements,
+    stage_elements,
+    text_at,
+)
 from tidewater.functions.text import clean_markup, count_words, word_tokens
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 from tidewater.operators.github import earliest_copy
@@ -132,35 +140,52 @@ def _article_fields(v: Column, raw: Column) -> list[Column]:
     ]
 
 
-def _classified(pages: DataFrame) -> DataFrame:
-    """Every unwrapped article with its fields and first failing reason (NULL if valid).
+def stage_items(pages: DataFrame) -> DataFrame:
+    """Every article of the successful pages, plus one row per page whose body is not
+    valid JSON, each with its reason; bodies and articles are parsed once.
 
-    Each article is parsed once, before the explode (see ``parsed_elements``).
+    Columns: page_id, fetched_at, category, language, position, reason, item
+    and the record fields.
     """
+    ok = _ok_pages(pages).select(
+        "page_id",
+        "fetched_at",
+        "body",
+        "_valid_json",
+        F.get_json_object("request", "$.category").alias("category"),
+        F.get_json_object("request", "$.language").alias("language"),
+        F.when(F.col("_valid_json") & F.col("body").startswith("{"), F.col("_b.articles")).alias("_items"),
+    )
+    elements = parsed_elements(F.col("_items"), _article_fields)
     keep = ["page_id", "fetched_at", "category", "language"]
-    return explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), _article_fields), keep)
+    return stage_elements(ok, elements, ~F.col("_valid_json"), F.col("body"), keep)
 
 
-def normalize_articles(pages: DataFrame, keep_item: bool = False, keep_position: bool = False) -> DataFrame:
-    """Valid articles mapped to news records, repeats kept (columns of NORMALIZED_COLUMNS)."""
-    valid = _classified(pages).where(F.col("reason").isNull())
+def _classified(pages: DataFrame) -> DataFrame:
+    """Articles only (no page rows), each with its reason (NULL if valid)."""
+    return stage_items(pages).where(F.col("position").isNotNull())
+
+
+def accepted(staged: DataFrame, keep_item: bool = False, keep_position: bool = False) -> DataFrame:
+    """Valid articles of a staging mapped to news records (columns of NORMALIZED_COLUMNS), repeats kept."""
     cols = [c for c in NORMALIZED_COLUMNS if c not in ("year", "month", "day")]
     extra = (["item"] if keep_item else []) + (["position"] if keep_position else [])
-    return valid.select(*cols, *date_parts(F.col("timestamp")), *extra)
+    return staged.where(F.col("reason").isNull()).select(*cols, *date_parts(F.col("timestamp")), *extra)
+
+
+def rejected(staged: DataFrame) -> DataFrame:
+    """Rejected pages and articles of a staging: page_id, position, reason, item."""
+    return staged.where(F.col("reason").isNotNull()).select("page_id", "position", "reason", "item")
+
+
+def normalize_articles(pages: DataFrame, keep_item: bool = False, keep_position: bool = False) -> DataFrame:
+    """Valid articles mapped to news records, repeats kept (columns of NORMALIZED_COLUMNS)."""
+    return accepted(stage_items(pages), keep_item, keep_position)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Rejected pages (invalid JSON body) and articles with their first failing reason."""
-    bad_pages = _ok_pages(pages).where(~F.col("_valid_json")).select(
-        "page_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit("malformed").alias("reason"),
-        F.col("body").alias("item"),
-    )
-    bad_items = _classified(pages).where(F.col("reason").isNotNull()).select(
-        "page_id", "position", "reason", "item"
-    )
-    return bad_pages.unionByName(bad_items)
+    return rejected(stage_items(pages))
 
 
 def dedup_articles(normalized: DataFrame) -> DataFrame:

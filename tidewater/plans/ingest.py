@@ -97,8 +97,9 @@ GITHUB = FeedSpec(
     record=schemas.GITHUB_RECORD,
     cold_partitions=["year", "month", "day", "event_type"],
     hot_partitions=["year", "month", "day"],
-    accept=github.normalize_events,
-    reject=github.quarantine,
+    accept=github.accepted,
+    reject=github.rejected,
+    stage=github.stage_items,
     quarantine_schema=GITHUB_QUARANTINE,
     # A repeated event id carries no promise of the same created_at, so copies
     # are matched on the id alone.
@@ -113,8 +114,9 @@ NEWS = FeedSpec(
     record=schemas.NEWS_RECORD,
     cold_partitions=["year", "month", "day", "source"],
     hot_partitions=["year", "month", "day"],
-    accept=news.normalize_articles,
-    reject=news.quarantine,
+    accept=news.accepted,
+    reject=news.rejected,
+    stage=news.stage_items,
     quarantine_schema=NEWS_QUARANTINE,
 )
 
@@ -126,8 +128,9 @@ ARXIV = FeedSpec(
     record=schemas.ARXIV_RECORD,
     cold_partitions=["year", "month", "day"],
     hot_partitions=["year", "month", "day"],
-    accept=arxiv.parse_atom,
-    reject=arxiv.quarantine,
+    accept=arxiv.accepted,
+    reject=arxiv.rejected,
+    stage=arxiv.stage_entries,
     quarantine_schema=ARXIV_QUARANTINE,
     dated_key=False,
 )

@@ -1,13 +1,18 @@
 """Continuous pairing of DNS queries with their responses.
 
-Captures arrive in capture-time order.  Decoded messages are grouped by the
-pairing key (client, message id, domain, record type) and a stateful function
-keeps, per key, only the queries still waiting for their window to close and
-the responses that some waiting or future query could still match.  A query is
-emitted exactly once, when event time has passed ``query time + timeout``: by
-then every response inside its window has arrived, so the earliest one (ties to
-the lowest capture id) is final, and an unanswered query is reported as such.
-Event-time timeouts close keys that receive no further data.
+Captures arrive in capture-time order.  Decoded messages are grouped by a hash
+bucket of the pairing key (client, message id, domain, record type); a
+stateful function keeps, per key inside the bucket, only the queries still
+waiting for their window to close and the responses that a waiting or future
+query could still match.  A query is emitted exactly once, when event time has
+passed ``query time + timeout``: by then every response inside its window has
+arrived, so the earliest one (ties to the lowest capture id) is final, and an
+unanswered query is reported as such.  Event-time timeouts close buckets that
+receive no further data.
+
+Grouping by bucket rather than by key keeps the number of Python calls per
+micro-batch at the number of buckets, while the state of each bucket stays
+bounded by the open windows of its keys.
 """
 
 from __future__ import annotations
@@ -22,63 +27,76 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import dns
 
-PAIR_STATE = "queries string, responses string"
+PAIR_STATE = "open string"
 PAIR_OUT = (
     "query_capture_id long, client string, message_id int, domain string, record_type string, "
     "query_us long, response_capture_id long, response_us long, rcode int"
 )
 KEY = ["client", "message_id", "domain", "record_type"]
+OUT_COLUMNS = ["query_capture_id", *KEY, "query_us", "response_capture_id", "response_us", "rcode"]
+
+
+def _settle(key: list, queries: list, responses: list, wm_us: int, timeout_us: int, rows: list) -> tuple[list, list]:
+    """Emit the queries whose window closed; return the queries and responses still needed."""
+    waiting = []
+    for cid, t in queries:
+        if wm_us > t + timeout_us:
+            match = [r for r in responses if t <= r[1] <= t + timeout_us]
+            best = min(match, key=lambda r: (r[1], r[0])) if match else None
+            rows.append((cid, *key, t, *(best if best else (None, None, None))))
+        else:
+            waiting.append([cid, t])
+    horizon = min([q[1] for q in waiting] + [wm_us])
+    return waiting, [r for r in responses if r[1] >= horizon]
 
 
 def _pair_function(timeout_us: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cols = ["query_capture_id", *KEY, "query_us", "response_capture_id", "response_us", "rcode"]
-        if key[2] is None or key[3] is None:
-            for _ in batches:
-                pass
-            yield pd.DataFrame([], columns=cols)
-            return
-        queries, responses = ([], [])
-        if state.exists:
-            q_text, r_text = state.get
-            queries, responses = json.loads(q_text), json.loads(r_text)
+    def run(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        opened: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
         for pdf in batches:
-            for cid, t, is_resp, rcode in zip(pdf["capture_id"], pdf["t_us"], pdf["is_response"], pdf["rcode"]):
+            rows = pdf.dropna(subset=["domain", "record_type"])
+            for cid, client, mid, domain, rtype, t, is_resp, rcode in zip(
+                rows["capture_id"], rows["client"], rows["message_id"], rows["domain"],
+                rows["record_type"], rows["t_us"], rows["is_response"], rows["rcode"],
+            ):
+                entry = opened.setdefault(json.dumps([client, int(mid), domain, rtype]), [[], []])
                 if is_resp:
-                    responses.append([int(cid), int(t), int(rcode)])
+                    entry[1].append([int(cid), int(t), int(rcode)])
                 else:
-                    queries.append([int(cid), int(t)])
+                    entry[0].append([int(cid), int(t)])
         wm_us = state.getCurrentWatermarkMs() * 1000
-        done, waiting = [], []
-        for q in queries:
-            (done if wm_us > q[1] + timeout_us else waiting).append(q)
-        rows = []
-        for cid, t in done:
-            match = [r for r in responses if t <= r[1] <= t + timeout_us]
-            best = min(match, key=lambda r: (r[1], r[0])) if match else None
-            rows.append(
-                (cid, *key, t, best[0] if best else None, best[1] if best else None, best[2] if best else None)
+        out: list = []
+        kept: dict[str, list] = {}
+        for key_text, (queries, responses) in opened.items():
+            waiting, responses = _settle(json.loads(key_text), queries, responses, wm_us, timeout_us, out)
+            if waiting or responses:
+                kept[key_text] = [waiting, responses]
+        if kept:
+            state.update((json.dumps(kept),))
+            deadline_us = min(
+                min([q[1] + timeout_us for q in w] + [max((r[1] for r in rs), default=0)]) for w, rs in kept.values()
             )
-        # Keep responses a waiting query, or a query still to come (time >= watermark), can match.
-        horizon = min([q[1] for q in waiting] + [wm_us])
-        responses = [r for r in responses if r[1] >= horizon]
-        if waiting or responses:
-            state.update((json.dumps(waiting), json.dumps(responses)))
-            deadline_us = min([q[1] + timeout_us for q in waiting] + [max((r[1] for r in responses), default=0)])
             state.setTimeoutTimestamp(max(deadline_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        else:
+        elif state.exists:
             state.remove()
-        yield pd.DataFrame(rows, columns=cols)
+        yield pd.DataFrame(out, columns=OUT_COLUMNS)
 
     return run
 
 
-def pair_stream(captures: DataFrame, timeout_seconds: int = 300, delay: str = "0 seconds") -> DataFrame:
+def pair_stream(
+    captures: DataFrame, timeout_seconds: int = 300, delay: str = "0 seconds", buckets: int | None = None
+) -> DataFrame:
     """Final query/response pairs from a stream of captures (append mode).
 
     The watermark is taken on every decoded message, so any later message,
-    even one without a question, advances event time.
+    even one without a question, advances event time.  Messages without a
+    question are not filtered before the stateful step: the optimizer would
+    push that filter below the watermark and they would stop advancing event
+    time; the stateful function skips them instead.
     """
+    spark = captures.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     msgs = dns.decode_messages(captures).withWatermark("captured_at", delay)
     flat = msgs.select(
         "capture_id",
@@ -89,11 +107,8 @@ def pair_stream(captures: DataFrame, timeout_seconds: int = 300, delay: str = "0
         *dns.flat_columns(),
         F.expr("flags & 15").alias("rcode"),
         F.unix_micros("captured_at").alias("t_us"),
-    )
-    # Messages without a question are not filtered here: the optimizer would push
-    # that filter below the watermark and they would stop advancing event time.
-    # The stateful function ignores their (NULL-keyed) groups instead.
-    paired = flat.groupBy(*KEY).applyInPandasWithState(
+    ).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(n)))
+    paired = flat.groupBy("bucket").applyInPandasWithState(
         _pair_function(timeout_seconds * 1_000_000),
         PAIR_OUT,
         PAIR_STATE,
