@@ -7,7 +7,6 @@ import random
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions.dnswire import Malformed, decode
 from tidewater.operators import dns
