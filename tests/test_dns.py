@@ -218,3 +218,36 @@ def test_heavy_hitters_and_anomalies_against_exact(spark):
                 expected.add((d, h))
     got = {(r.domain, r.hour) for r in dns.hourly_anomalies(msgs).collect()}
     assert got == expected
+
+
+def test_decoder_never_fails_on_random_bytes():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=2000, deadline=None)
+    @given(st.binary(max_size=200), st.sampled_from(["udp", "tcp"]))
+    def check(wire, transport):
+        try:
+            out = decode(wire, transport)
+        except Malformed:
+            return
+        is_response, mid, flags, qs, ans = out
+        assert 0 <= mid < 65536 and 0 <= flags < 65536
+        assert all(isinstance(q[0], str) and q[0].endswith(".") for q in qs)
+        assert is_response or ans == []
+
+    check()
+
+
+def test_decoder_survives_mutations_of_real_messages():
+    rng = random.Random(21)
+    base = message(7, 0x8180, "a.example.org", answers=[(None, 1, 60, bytes([192, 0, 2, 1])), (None, 5, 60, b"\xc0\x0c")])
+    for _ in range(3000):
+        m = bytearray(base)
+        for _ in range(rng.randint(1, 4)):
+            m[rng.randrange(len(m))] = rng.randrange(256)
+        m = bytes(m[: rng.randint(0, len(m))])
+        try:
+            decode(m, "udp")
+        except Malformed:
+            pass

@@ -4,7 +4,8 @@ This is the per-message helper behind :func:`tidewater.operators.dns.decode_mess
 which runs it over Arrow batches on the executors.  It reads the header, the
 question section and the answer section; later sections and trailing bytes are
 ignored.  Any read past the end, a label over 63 bytes or a compression
-pointer that does not point strictly backwards makes the message malformed.
+pointer that does not point strictly before the previous one (at first, before
+the name itself) makes the message malformed.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ def read_name(msg: bytes, pos: int) -> tuple[str, int]:
     """The dotted name at ``pos`` and the offset just after it in the original stream."""
     labels: list[str] = []
     end = None
+    # Every pointer must land strictly before the previous landing point (at
+    # first, the start of the name), so a walk always ends and loops fail.
+    limit = pos
     while True:
         if pos >= len(msg):
             raise Malformed("name runs past the end")
@@ -59,11 +63,11 @@ def read_name(msg: bytes, pos: int) -> tuple[str, int]:
             if pos + 1 >= len(msg):
                 raise Malformed("pointer runs past the end")
             target = ((length & 0x3F) << 8) | msg[pos + 1]
-            if target >= pos:
+            if target >= limit:
                 raise Malformed("pointer does not point backwards")
             if end is None:
                 end = pos + 2
-            pos = target
+            pos = limit = target
             continue
         if length > 63:
             raise Malformed("label longer than 63 bytes")

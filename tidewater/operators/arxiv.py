@@ -80,9 +80,10 @@ def stage_entries(pages: DataFrame) -> DataFrame:
         F.coalesce(version, F.lit(1)).alias("version"),
         collapse_space(F.col("e.title")).alias("title"),
         collapse_space(F.col("e.summary")).alias("abstract"),
-        F.transform(F.coalesce(F.col("e.author"), F.array()), lambda a: collapse_space(a["name"])).alias(
-            "authors"
-        ),
+        F.filter(
+            F.transform(F.coalesce(F.col("e.author"), F.array()), lambda a: collapse_space(a["name"])),
+            lambda n: n.isNotNull(),
+        ).alias("authors"),
         F.col("e.category")[0]["_term"].alias("category"),
         ts.alias("timestamp"),
     )
