@@ -251,3 +251,9 @@ def test_decoder_survives_mutations_of_real_messages():
             decode(m, "udp")
         except Malformed:
             pass
+
+
+def test_range_join_plan_has_no_nested_loop(spark, captures):
+    ranges = spark.createDataFrame([(3221225984, 3221226239, "XA")], "ip_start long, ip_end long, country string")
+    plan = dns.answer_geolocation(dns.decode_messages(captures), ranges)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
