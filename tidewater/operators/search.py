@@ -126,8 +126,6 @@ def tfidf_keywords(postings: DataFrame, n_docs: int, k: int = 5) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-SIX_HOURS = 6 * 3600
-
 
 def trending_terms(
     title_terms: DataFrame,
