@@ -257,3 +257,10 @@ def test_range_join_plan_has_no_nested_loop(spark, captures):
     ranges = spark.createDataFrame([(3221225984, 3221226239, "XA")], "ip_start long, ip_end long, country string")
     plan = dns.answer_geolocation(dns.decode_messages(captures), ranges)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_nxdomain_clients(captures):
+    rows = dns.nxdomain_clients(dns.decode_messages(captures)).collect()
+    assert [(r.day.isoformat(), r.rank, r.client, r.nxdomain, r.domains) for r in rows] == [
+        ("2024-03-10", 1, "10.0.0.1", 1, 1)
+    ]

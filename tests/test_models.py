@@ -32,3 +32,13 @@ def test_anomaly_scores_flag_only_large_deviations(spark, data_dir):
     assert out.where(F.col("is_anomaly") != (F.col("score") > 3.0)).count() == 0
     assert out.where(F.col("score") < 0).count() == 0
     assert out.where(F.col("hour") < F.lit("2024-03-22").cast("timestamp")).count() == 0
+
+
+def test_feed_freshness_counts_the_stored_rows(spark, data_dir):
+    from tidewater.plans import feeds
+
+    root = os.path.join(data_dir, "sf0.001")
+    fresh = {(r.feed, r.day): r for r in feeds.feed_freshness(spark, root).collect()}
+    volume = {(r.feed, r.day): r.records for r in feeds.feed_daily_volume(spark, root).collect() if r.feed != "dns"}
+    assert {k: v.records for k, v in fresh.items()} == volume
+    assert all(r.p50_delay_seconds <= r.p90_delay_seconds <= r.p99_delay_seconds for r in fresh.values())

@@ -513,3 +513,20 @@ def cname_chains(messages: DataFrame) -> DataFrame:
         F.col("_w.hops").cast("int").alias("hops"),
         F.when(F.col("_w.loop"), F.array().cast("array<string>")).otherwise(addrs).alias("addresses"),
     )
+
+
+def nxdomain_clients(messages: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day, the ``k`` clients receiving the most NXDOMAIN responses (ties by client).
+
+    Many failed lookups from one host often mean a misconfiguration or
+    generated domain names.  The per-day top-k is a group limit planned before
+    the shuffle on day.
+    """
+    nx = _with_flat(messages).where(F.col("is_response") & (F.col("rcode") == 3))
+    counts = nx.groupBy(F.to_date("captured_at").alias("day"), "client").agg(
+        F.count(F.lit(1)).alias("nxdomain"), F.count_distinct("domain").alias("domains")
+    )
+    w = Window.partitionBy("day").orderBy(F.col("nxdomain").desc(), F.col("client").asc())
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
+        "day", "rank", "client", "nxdomain", "domains"
+    )

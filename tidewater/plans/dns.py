@@ -78,3 +78,7 @@ def approx_domain_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def dns_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return dns.hourly_anomalies(decoded(spark, root))
+
+
+def dns_nxdomain_clients(spark: SparkSession, root: str) -> DataFrame:
+    return dns.nxdomain_clients(decoded(spark, root))

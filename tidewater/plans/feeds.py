@@ -144,3 +144,31 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
         totals = t if totals is None else totals.unionByName(t)
     counts = ["pages", "items", "accepted", "malformed", "missing_field", "bad_timestamp", "duplicates"]
     return totals.select("feed", "day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def feed_freshness(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Receipt delay of the stored records per feed and event day: approximate
+    median, 90th and 99th percentile of (first fetch - event time) in seconds.
+
+    Shows how far behind real time each poller runs; the kept copy of each
+    record is its first receipt.
+    """
+    ensure_utc(spark)
+    parts = []
+    for feed, kept in (
+        ("github", github.events_from_pages(read_table(spark, root, "gh_pages"))),
+        ("news", news.dedup_articles(news.normalize_articles(read_table(spark, root, "news_pages")))),
+        ("arxiv", arxiv.dedup_papers(arxiv.parse_atom(read_table(spark, root, "arxiv_pages")))),
+    ):
+        delay = (F.unix_micros("fetched_at") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+        parts.append(kept.select(F.lit(feed).alias("feed"), F.to_date("timestamp").alias("day"), delay.alias("delay")))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
+        "feed",
+        "day",
+        "records",
+        F.col("_q")[0].alias("p50_delay_seconds"),
+        F.col("_q")[1].alias("p90_delay_seconds"),
+        F.col("_q")[2].alias("p99_delay_seconds"),
+    )
