@@ -152,3 +152,13 @@ def test_commit_counts_and_citations(spark):
     papers = spark.createDataFrame([("2401.00001",)], "id string")
     cites = sorted((r.event_id, r.position, r.paper_id, r.known) for r in gh.commits_citing_papers(df, papers).collect())
     assert cites == [("0", 0, "2401.00001", True), ("0", 1, "2312.12345", False)]
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    from tidewater.session import ensure_utc
+
+    ensure_utc(spark)
+    # A made-up item whose type key appears twice.
+    body = '[{"id": "9", "type": "X", "type": "PushEvent", "actor": {"login": "a"}, "repo": {"name": "o/r"}, "payload": {}, "created_at": "2024-03-01T00:00:00Z"}]'
+    df = spark.createDataFrame([(1, T0, "{}", 200, body)], LANDED_PAGES)
+    assert [r.event_type for r in gh.normalize_events(df).collect()] == ["PushEvent"]

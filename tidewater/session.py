@@ -22,9 +22,16 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (feed times and day parts are UTC)."""
+    """Session settings every job relies on.
+
+    The time zone is UTC (feed times and day parts are UTC), and a JSON object
+    that repeats a key keeps its last value when parsed, as JSON readers do,
+    instead of failing to parse.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
