@@ -50,12 +50,21 @@ def parsed_elements(raw_items: Column, fields) -> Column:
     """Classify every element of an ``array<string>`` of raw JSON texts in one pass.
 
     Each element is parsed to a variant exactly once; ``fields(v, raw)`` returns
-    the named columns computed from that variant and the raw text.  The result
+    the named columns computed from that variant and the raw text (``None``
+    when only the element text is wanted).  The result
     is an array of structs holding ``item`` (the element's JSON text) and those
     columns, to be exploded afterwards.  Classifying before the explode keeps
     the optimizer from pushing a validity filter, with the parse inlined many
     times, below the point where the element is parsed.
     """
+    if fields is None:
+        # Only the element text is wanted: objects and arrays are already JSON
+        # text, so only scalar elements need a parse to tell strings apart.
+        def text_only(raw: Column) -> Column:
+            container = raw.startswith("{") | raw.startswith("[")
+            return F.struct(element_text(raw, F.when(~container, F.try_parse_json(raw))).alias("item"))
+
+        return F.transform(raw_items, text_only)
     parsed = F.transform(raw_items, lambda raw: F.struct(raw.alias("raw"), F.try_parse_json(raw).alias("v")))
     return F.transform(
         parsed,

@@ -66,7 +66,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     Columns: page_id, position, fetched_at, polled_repository, item.
     """
     ok = _ok_pages(pages).withColumn("polled_repository", F.get_json_object("request", "$.repository"))
-    items = explode_elements(ok, parsed_elements(F.col("_items"), lambda v, raw: []), ["page_id", "fetched_at", "polled_repository"])
+    items = explode_elements(ok, parsed_elements(F.col("_items"), None), ["page_id", "fetched_at", "polled_repository"])
     return items.select("page_id", "position", "fetched_at", "polled_repository", "item")
 
 

@@ -90,7 +90,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     Columns: page_id, position, fetched_at, category, language, item.
     """
     keep = ["page_id", "fetched_at", "category", "language"]
-    items = explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), lambda v, raw: []), keep)
+    items = explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), None), keep)
     return items.select("page_id", "position", "fetched_at", "category", "language", "item")
 
 
