@@ -151,3 +151,65 @@ def test_atom_rules(spark, root):
         for r in arxiv.parse_arxiv_atom(spark, root).collect()
     ]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _decoded_captures(root):
+    from tidewater.functions.dnswire import Malformed, decode
+
+    out = {}
+    for c in pq.read_table(f"{root}/dns_captures.parquet").to_pylist():
+        try:
+            out[c["capture_id"]] = (c, decode(c["wire"], c["transport"]))
+        except Malformed:
+            pass
+    return out
+
+
+def _bare(name):
+    name = name.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return name[:-1] if name.endswith(".") else name
+
+
+def test_dns_analytics(spark, root):
+    from tidewater.plans import dns as jobs
+
+    msgs = _decoded_captures(root)
+    rcodes = {}
+    for c, (resp, _mid, flags, qs, ans) in msgs.values():
+        if resp:
+            k = (c["captured_at"].date(), qs[0][1] if qs else None, flags & 15)
+            rcodes.setdefault(k, [0, 0])
+            rcodes[k][0] += 1
+            rcodes[k][1] += 1 if ans else 0
+    got = {(r.day, r.record_type, r.rcode): [r.responses, r.answered] for r in jobs.dns_rcode_summary(spark, root).collect()}
+    assert got == rcodes
+
+    rules = {r["suffix"].lower().rstrip("."): r for r in pq.read_table(f"{root}/domain_rules.parquet").to_pylist()}
+    reputation = {}
+    for cid, (_c, (_r, _m, _f, qs, _a)) in msgs.items():
+        if qs:
+            labels = _bare(qs[0][0]).split(".")
+            best = next((".".join(labels[i:]) for i in range(len(labels)) if ".".join(labels[i:]) in rules), None)
+            reputation[cid] = (best, rules[best]["reputation"] if best else None)
+    got = {r.capture_id: (r.matched_suffix, r.reputation) for r in jobs.domain_reputation(spark, root).collect()}
+    assert got == reputation
+
+    chains = {}
+    for cid, (_c, (resp, _m, _f, qs, ans)) in msgs.items():
+        if not (resp and qs and ans):
+            continue
+        cur, seen, hops, loop = _bare(qs[0][0]), [_bare(qs[0][0])], 0, False
+        while True:
+            nxt = [a for a in ans if a[1] == "CNAME" and _bare(a[0]) == cur]
+            if not nxt:
+                break
+            target, hops = _bare(nxt[0][3]), hops + 1
+            if target in seen:
+                loop = True
+                break
+            seen.append(target)
+            cur = target
+        addrs = [] if loop else sorted({a[3] for a in ans if a[1] in ("A", "AAAA") and _bare(a[0]) == cur})
+        chains[cid] = (_bare(qs[0][0]), None if loop else cur, hops, addrs)
+    got = {r.capture_id: (r.domain, r.final_name, r.hops, list(r.addresses)) for r in jobs.cname_chain_resolution(spark, root).collect()}
+    assert got == chains
