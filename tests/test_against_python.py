@@ -213,3 +213,67 @@ def test_dns_analytics(spark, root):
         chains[cid] = (_bare(qs[0][0]), None if loop else cur, hops, addrs)
     got = {r.capture_id: (r.domain, r.final_name, r.hops, list(r.addresses)) for r in jobs.cname_chain_resolution(spark, root).collect()}
     assert got == chains
+
+
+def test_alert_episodes(spark, root):
+    import bisect
+    import math
+
+    from tidewater.plans import metrics as jobs
+
+    end = dt.datetime(2024, 4, 1)
+    steps = [end - dt.timedelta(hours=6) + dt.timedelta(seconds=15 * k) for k in range(1441)]
+    series = {}
+    for s in pq.read_table(f"{root}/metric_samples.parquet").to_pylist():
+        labels = json.loads(s["labels"])
+        text = s["metric"] + "{" + ",".join(f"{k}={v}" for k, v in sorted(labels.items())) + "}"
+        series.setdefault((s["metric"], text), (labels, []))[1].append((s["ts"].replace(tzinfo=None), s["value"]))
+
+    def gauge(points):
+        points = sorted(points, key=lambda p: p[0])
+        times = [p[0] for p in points]
+        out = {}
+        for k, t in enumerate(steps):
+            j = bisect.bisect_right(times, t) - 1
+            if j >= 0 and times[j] > t - dt.timedelta(seconds=300):
+                out[k] = points[j][1]
+        return out
+
+    up = {}
+    for (metric, _), (labels, points) in series.items():
+        if metric == "up" and re.fullmatch("kafka|flink|elasticsearch|databricks", labels.get("job", "")):
+            for k, v in gauge(points).items():
+                if not math.isnan(v):
+                    up.setdefault(k, []).append(v)
+    health = {k: 100.0 * sum(v) / len(v) for k, v in up.items()}
+
+    def holds(op, v, threshold):
+        if v is None or math.isnan(v):
+            return False
+        return (op == "<" and v < threshold) or (op == ">" and v > threshold) or (op == "==" and v == threshold)
+
+    want = set()
+    for rule in pq.read_table(f"{root}/alert_rules.parquet").to_pylist():
+        matchers = json.loads(rule["matchers"])
+        if rule["metric"] == "service_health":
+            candidates = {"service_health": health}
+        else:
+            candidates = {
+                text: gauge(points)
+                for (metric, text), (labels, points) in series.items()
+                if metric == rule["metric"] and all(labels.get(k, "") == v for k, v in matchers.items())
+            }
+        for text, values in candidates.items():
+            k = 0
+            while k <= 1440:
+                if holds(rule["op"], values.get(k), rule["threshold"]):
+                    first = k
+                    while k < 1440 and holds(rule["op"], values.get(k + 1), rule["threshold"]):
+                        k += 1
+                    fire = next((j for j in range(first, k + 1) if (j - first) * 15 >= rule["for_seconds"]), None)
+                    want.add((
+                        rule["name"], rule["severity"], text, steps[first],
+                        steps[fire] if fire is not None else None, steps[k + 1] if k < 1440 else None,
+                    ))
+                k += 1
+    assert {tuple(r) for r in jobs.sustained_alerts(spark, root).collect()} == want
