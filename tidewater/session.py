@@ -39,6 +39,10 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            # The folder was named as a setting only; checkpoint() needs it
+            # registered with the context as well.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
