@@ -95,24 +95,38 @@ def dns_hourly_features(queries: DataFrame, responses: DataFrame) -> DataFrame:
 def dns_anomaly_scores(features: DataFrame, train_until: str, z: float = 3.0) -> DataFrame:
     """Score each domain-hour against that domain's behaviour before ``train_until``.
 
-    The model is per-domain mean and standard deviation of hourly queries,
-    clients and NXDOMAIN share over the training hours; an hour's score is the
-    largest absolute z-score of its three features (deviations floored so a
-    constant history does not divide by zero).  Hours after ``train_until`` are
-    scored; domains with no training history are scored against the global
-    baseline.
+    The model is, per domain, the mean and population standard deviation of
+    hourly queries over every training hour of the grid (hours without queries
+    count 0), and of distinct clients and NXDOMAIN share over the hours that
+    had queries.  An hour's score is the largest absolute z-score of its three
+    features (deviations floored so a constant history does not divide by
+    zero).  Hours from ``train_until`` on are scored; domains with no training
+    history are scored against the global baseline.
     """
     cut = F.to_timestamp(F.lit(train_until))
     train = features.where(F.col("hour") < cut)
-    feats = ["queries", "clients", "nx_share"]
-    aggs = []
-    for c in feats:
-        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_std")]
-    per_domain = train.groupBy("domain").agg(*aggs)
-    overall = train.agg(*aggs).first()
+    first_hour = train.agg(F.min("hour")).first()[0]
+    if first_hour is None:
+        hours = 1.0
+    else:
+        span = train.agg(
+            ((F.unix_seconds(cut) - F.unix_seconds(F.min("hour"))) / F.lit(3600.0)).alias("h")
+        ).first()["h"]
+        hours = max(float(span), 1.0)
+    n = F.lit(hours)
+    s1, s2 = F.sum("queries"), F.sum(F.col("queries") * F.col("queries"))
+    per_domain = train.groupBy("domain").agg(
+        (s1 / n).alias("queries_mean"),
+        F.sqrt(F.greatest(F.lit(0.0), s2 / n - (s1 / n) * (s1 / n))).alias("queries_std"),
+        F.avg("clients").alias("clients_mean"),
+        F.stddev_pop("clients").alias("clients_std"),
+        F.avg("nx_share").alias("nx_share_mean"),
+        F.stddev_pop("nx_share").alias("nx_share_std"),
+    )
+    overall = per_domain.agg(*[F.avg(c).alias(c) for c in per_domain.columns if c != "domain"]).first()
     test = features.where(F.col("hour") >= cut).join(per_domain, "domain", "left")
     zs = []
-    for c in feats:
+    for c in ["queries", "clients", "nx_share"]:
         mean = F.coalesce(F.col(f"{c}_mean"), F.lit(float(overall[f"{c}_mean"] or 0.0)))
         std = F.coalesce(F.col(f"{c}_std"), F.lit(float(overall[f"{c}_std"] or 0.0)))
         floor = F.lit(0.05) if c == "nx_share" else F.lit(1.0)
