@@ -229,7 +229,10 @@ def repo_event_facets(
 
 
 def guard_bucket_count(df: DataFrame, max_buckets: int) -> DataFrame:
-    """Materialise a grouped result once and fail if it has more than ``max_buckets`` rows."""
+    """Materialise a grouped result once and fail if it has more than ``max_buckets`` rows.
+
+    The returned DataFrame stays cached; call ``unpersist()`` when done with it.
+    """
     df = df.persist()
     if df.limit(max_buckets + 1).count() > max_buckets:
         df.unpersist()

@@ -264,29 +264,30 @@ def ingest_batch(
     transforms applied to the accepted records (see :func:`enrich`).
     """
     paths = table_paths(out_dir, spec)
-    staged = (spec.stage(landed) if spec.stage else landed).persist()
+    cached: list[DataFrame] = []
     try:
+        staged = (spec.stage(landed) if spec.stage else landed).persist()
+        cached.append(staged)
         accepted = enrich(spec.accept(staged), steps).persist()
-        fresh = new_records(spark, accepted, out_dir, spec, batch_id)
+        cached.append(accepted)
         keep = spec.record_columns + spec.hot_extra
-        fresh = fresh.select(*keep).withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
-        try:
-            # Clustering on the partition columns gives few files per partition;
-            # the rebalance hint lets adaptive execution split a hot partition.
-            cold = fresh.select(*spec.record_columns, BATCH).hint("rebalance", *spec.cold_partitions)
-            _write(cold, paths["cold"], spec.cold_partitions)
-            end = as_of_literal(as_of)
-            start = end - F.expr(f"INTERVAL {HOT_DAYS} DAYS")
-            hot = fresh.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-            _write(hot.hint("rebalance", *spec.hot_partitions), paths["hot"], spec.hot_partitions, HOT_FILE_ROWS)
-            rejected = spec.reject(staged).withColumn(BATCH, F.lit(batch_id).cast("long"))
-            _write(rejected.hint("rebalance"), paths["quarantine"], [])
-            return {"batch_id": batch_id}
-        finally:
-            fresh.unpersist()
-            accepted.unpersist()
+        fresh = new_records(spark, accepted, out_dir, spec, batch_id).select(*keep)
+        fresh = fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
+        cached.append(fresh)
+        # Clustering on the partition columns gives few files per partition;
+        # the rebalance hint lets adaptive execution split a hot partition.
+        cold = fresh.select(*spec.record_columns, BATCH).hint("rebalance", *spec.cold_partitions)
+        _write(cold, paths["cold"], spec.cold_partitions)
+        end = as_of_literal(as_of)
+        start = end - F.expr(f"INTERVAL {HOT_DAYS} DAYS")
+        hot = fresh.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        _write(hot.hint("rebalance", *spec.hot_partitions), paths["hot"], spec.hot_partitions, HOT_FILE_ROWS)
+        rejected = spec.reject(staged).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        _write(rejected.hint("rebalance"), paths["quarantine"], [])
+        return {"batch_id": batch_id}
     finally:
-        staged.unpersist()
+        for df in reversed(cached):
+            df.unpersist()
 
 
 def next_batch_id(spark: SparkSession, out_dir: str, spec: FeedSpec) -> int:
