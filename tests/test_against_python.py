@@ -277,3 +277,29 @@ def test_alert_episodes(spark, root):
                     ))
                 k += 1
     assert {tuple(r) for r in jobs.sustained_alerts(spark, root).collect()} == want
+
+
+def test_text_index(spark, root):
+    from tidewater.functions.porter import stem
+    from tidewater.operators.search import STOP_WORDS
+    from tidewater.plans import search
+
+    docs = []
+    for r in arxiv.stored_papers(spark, root).collect():
+        docs += [("arxiv.title", r.id, r.title), ("arxiv.abstract", r.id, r.abstract)]
+    for r in news.deduplicated_articles(spark, root).collect():
+        docs += [("news.title", r.article_id, r.title), ("news.content", r.article_id, r.content)]
+    want = {}
+    for field, doc, text in docs:
+        if text is None:
+            continue
+        tokens = []
+        for t in re.findall(r"(?:[^\W_]|')+", text.lower()):
+            t = re.sub(r"'s$", "", t).replace("'", "")
+            if t and t not in STOP_WORDS:
+                tokens.append(t)
+        for t in tokens:
+            key = (field, doc, stem(t))
+            want[key] = (want.get(key, (0, 0))[0] + 1, len(tokens))
+    got = {(r.field, r.doc_id, r.term): (r.tf, r.doc_len) for r in search.text_index(spark, root).collect()}
+    assert got == want
