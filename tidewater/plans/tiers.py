@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidewater.functions.times import as_of_literal
 
@@ -194,6 +193,10 @@ def read_evolved(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+# How databases report a missing table when it is read over JDBC.
+MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found", "no such table", "undefined table")
+
+
 def export_jdbc(
     df: DataFrame,
     url: str,
@@ -215,10 +218,10 @@ def export_jdbc(
     try:
         existing = spark.read.jdbc(url, table, properties=props).select(key)
         out = out.join(existing, key, "left_anti")
-    except AnalysisException:
-        pass
-    except Exception as exc:  # the table does not exist yet
-        if "does not exist" not in str(exc) and "not found" not in str(exc).lower():
+    except Exception as exc:
+        # A first run finds no table; databases word that differently.
+        message = str(exc).lower()
+        if not any(m in message for m in MISSING_TABLE_MESSAGES):
             raise
     out.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=props)
     return spark.read.jdbc(url, table, properties=props)
