@@ -39,6 +39,16 @@ def test_components_match_union_find(spark):
     assert got == union_find(papers)
 
 
+def test_long_chain_is_one_component(spark):
+    """Paths far longer than the number of rounds still end in one component."""
+    names = [f"Author {i:03d}" for i in range(250)]
+    random.Random(7).shuffle(names)
+    papers = [[a, b] for a, b in zip(names, names[1:])] + [["Zoe Alone"]]
+    df = spark.createDataFrame([(f"p{i}", p) for i, p in enumerate(papers)], "id string, normalized_authors array<string>")
+    got = {r.author: (r.component, r.component_size) for r in graph.coauthor_components(df).collect()}
+    assert got == {**{n: ("Author 000", 250) for n in names}, "Zoe Alone": ("Zoe Alone", 1)}
+
+
 def test_near_duplicates(spark):
     rng = random.Random(9)
     words = [f"w{i}" for i in range(500)]

@@ -1,13 +1,18 @@
-"""Connected components of the co-authorship graph.
+"""Connected components, and the co-authorship graph built on them.
 
 Authors of one paper are linked to the paper's smallest author name (a star
 instead of all pairs, which keeps the same components and grows linearly with
-the author list).  Labels then propagate as an iterated join and ``min``
-aggregate: each round every node takes the smallest label among itself and its
-neighbours, followed by one pointer-jumping step (a node adopts its label's
-label).  Rounds stop when no label changes; the lineage is cut each round in
-the reliable checkpoint folder so a long run neither grows its plan nor
-recomputes from scratch after an executor loss.
+the author list).
+
+Components are found by alternating two contractions of the edge list.  The
+first hangs every larger neighbour of a node onto the node's smallest
+neighbour; the second does the same for its smaller neighbours.  Both keep the
+components and shorten every path, so the list becomes one star per component
+after a number of rounds that grows with the logarithm of the longest path, not
+with its length.  Rounds run until the list no longer changes.  Minima are
+aggregated before they are joined back, so a node with very many neighbours is
+combined map-side and its join partition can be split.  The lineage is cut in
+the reliable checkpoint folder each round.
 """
 
 from __future__ import annotations
@@ -25,36 +30,46 @@ def author_edges(papers: DataFrame, authors_col: str = "normalized_authors") ->
     return star.select("node", "hub").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node name of its component."""
-    both = edges.select(F.col("node").alias("src"), F.col("hub").alias("dst")).unionByName(
-        edges.select(F.col("hub").alias("src"), F.col("node").alias("dst"))
-    ).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("src").agg(F.min("dst").alias("label")).select(
-        F.col("src").alias("node"), F.least("src", "label").alias("label")
+def _signature(pairs: DataFrame) -> tuple:
+    row = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+    return tuple(row)
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that isn't the smallest of its component.
+
+    ``edges`` has two columns of one orderable type, in either direction;
+    self-edges, repeats and edges with a null end have no effect.
+    """
+    one, two = edges.columns
+    pairs = cut_lineage(
+        edges.where(F.col(one) != F.col(two))
+        .select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b"))
+        .distinct()
     )
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        via_neighbours = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nl")
-        )
-        step = labels.join(via_neighbours.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("s").join(
-            step.select(F.col("node").alias("l_node"), F.col("label").alias("ll")), F.col("s.label") == F.col("l_node"), "left"
-        ).select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"))
-        jump = cut_lineage(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
+    before = _signature(pairs)
+    while before[0]:
+        # a is always the larger end, so the larger neighbours of b are its a's.
+        smallest = pairs.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        hung = pairs.join(smallest, "b", "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
+        smallest = hung.groupBy("a").agg(F.min("b").alias("m"))
+        lower = hung.join(smallest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = cut_lineage(lower.unionByName(smallest.withColumnRenamed("m", "b")).distinct())
+        after = _signature(pairs)
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` where component is the smallest node name of its component."""
+    nodes = edges.select("node").unionByName(edges.select(F.col("hub").alias("node"))).distinct()
+    return nodes.join(component_stars(edges), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def coauthor_components(papers: DataFrame) -> DataFrame:
     """Every distinct author with the smallest name of its component and the component size."""
-    comp = connected_components(author_edges(papers))
+    comp = cut_lineage(connected_components(author_edges(papers)))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("author"), "component", "component_size")
