@@ -7,7 +7,7 @@ bounded sample of the corpus; an L1 penalty leaves few pairs with a weight.
 Probabilities are calibrated by a temperature fitted on held-out examples, and a
 family is named only above ``SURE``; the best template of that family must then
 share enough of its word pairs with the paragraph.  Otherwise the notice is
-reported as ``unknown``.
+reported as ``unknown``, or not at all if it resembles no template.
 
 A paragraph without a single weighted pair has the score of an empty one, which is
 ordinary text, so only paragraphs that match the small table of weights go on.
@@ -34,6 +34,7 @@ from tidewater.session import stored
 ORDINARY, UNKNOWN = "none", "unknown"
 SURE = 0.6
 CONFIRMED = 0.5  # share of a template's word pairs found in the paragraph
+RELATED = 0.25  # a paragraph with less than this of every template of its class is no notice
 ORDINARY_DOCS = 500  # documents whose paragraphs stand for ordinary text
 VOCABULARY = 2000  # word pairs of the notices
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
@@ -108,8 +109,11 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Cl
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     rows = stored(examples(docs, id_col, text_col).withColumn("label", label).withColumn("held_out", F.pmod(F.xxhash64("family", "pairs"), F.lit(4)) == 0), "licence-examples")
     vocabulary = CountVectorizer(inputCol="pairs", outputCol="features", binary=True, vocabSize=VOCABULARY).fit(rows.where(F.col("family") != ORDINARY))
-    ready = vocabulary.transform(rows)
-    learner = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, maxIter=80, standardization=False)
+    # Classes weigh the same however many examples they have, ordinary text ten times as much.
+    share = F.when(F.first("family") == ORDINARY, 10_000).otherwise(1000)
+    counts = F.broadcast(rows.groupBy("label").agg((share / F.count(F.lit(1))).alias("weight")))
+    ready = vocabulary.transform(rows.join(counts, "label"))
+    learner = LogisticRegression(family="multinomial", weightCol="weight", elasticNetParam=1.0, regParam=0.0005, maxIter=80, standardization=False)
     model = learner.fit(ready.where(~F.col("held_out")))
     # The temperature that makes held-out notices most likely.
     scores = vector_to_array("rawPrediction")
@@ -162,6 +166,7 @@ def licence_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_
         found.distinct()
         .join(by_class, "class")
         .withColumn("template_share", share)
+        .where(F.col("template_share") >= RELATED)
         .select(
             "doc_id",
             "start",

@@ -1,8 +1,8 @@
 """Remove passages that earlier documents already have, by hashing text units.
 
 Lines are cut at sentence ends into units, because a copied passage often starts
-in the middle of a line.  Units are compared without regard to case and white
-space.  Digests are counted over the whole corpus and the earliest occurrence, by
+in the middle of a line.  Units are compared without regard to case, white
+space and the mark at their end.  Digests are counted over the whole corpus and the earliest occurrence, by
 document id and place, is kept.  Later occurrences that follow one another are
 joined into one span, and spans of at least ``min_words`` words are removed:
 shorter ones are common phrases that clean documents share by chance.  Spans keep
@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidewater.session import stored
 
@@ -40,7 +41,7 @@ def units_of(text: str) -> Iterator[tuple[int, int, int, int]]:
     start = 0
     for unit in UNIT.findall(text):
         end = start + len(unit)
-        words = unit.casefold().split()
+        words = unit.casefold().rstrip(".!? \n\t\r").split()
         if words:
             yield start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
         start = end
@@ -98,7 +99,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Each text without its ``(start, end)`` spans."""
 

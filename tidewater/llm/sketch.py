@@ -19,6 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 SHINGLE = 16  # code points; a power of two
 KEPT_FRACTION = 1 / 16
@@ -68,13 +69,13 @@ def containment(one: np.ndarray, two: np.ndarray) -> float:
     return float((large[at] == small).mean())
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def sketch(texts: pd.Series) -> pd.Series:
     """The sketch of a text column."""
     return texts.map(lambda t: sketch_of(t).tobytes(), na_action=None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(one: pd.Series, two: pd.Series) -> pd.Series:
     """Containment between two sketch columns."""
     return pd.Series([containment(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")) for a, b in zip(one, two)])
