@@ -162,7 +162,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(1_000_000.0) * DOCS_PER_LANGUAGE / F.col("count")
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * DOCS_PER_LANGUAGE / F.col("count")
     places = F.transform(
         F.sequence(F.lit(1), F.lit(WINDOWS_PER_DOC)), lambda k: F.pmod(F.xxhash64("id", k), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     )

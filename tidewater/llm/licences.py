@@ -87,7 +87,9 @@ def examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "family", "all", "start", F.explode(F.sequence(F.ceil(n * 0.6).cast("int"), n)).alias("length")
     )
     cut = cuts.select("family", F.slice("all", F.col("start"), F.col("length")).alias("pairs"))
-    some = docs.select(F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text")).where("text IS NOT NULL").orderBy("draw", "text").limit(ORDINARY_DOCS)
+    # A draw by hash against the number of documents, so that no task has to gather candidates from all others.
+    draw = F.pmod(F.xxhash64(id_col, text_col), F.lit(max(1, docs.count()))) < ORDINARY_DOCS
+    some = docs.where(F.col(text_col).isNotNull() & draw).select(F.col(text_col).alias("text")).limit(2 * ORDINARY_DOCS)
     lines = some.select(F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(LICENCE_CUE))
     ordinary = lines.select(F.lit(ORDINARY).alias("family"), terms(F.col("line")).alias("pairs"))
     empty = spark.range(ORDINARY_DOCS).select(F.lit(ORDINARY).alias("family"), F.array().cast("array<string>").alias("pairs"))
