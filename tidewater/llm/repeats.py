@@ -36,22 +36,24 @@ MIN_WORDS = 25
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
 
 
-def units_of(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """``(start, end, words, digest)`` of each unit that has a word."""
-    start = 0
+def units_of(text: str) -> Iterator[tuple[int, int, int, int, bool]]:
+    """``(start, end, words, digest, again)`` of each unit that has a word; ``again`` if the text had it before."""
+    start, seen = 0, set()
     for unit in UNIT.findall(text):
         end = start + len(unit)
         words = unit.casefold().rstrip(".!? \n\t\r").split()
         if words:
-            yield start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
+            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
+            yield start, end, len(words), digest, digest in seen
+            seen.add(digest)
         start = end
 
 
 def text_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, unit, start, end, words, digest)`` for every unit of every document."""
+    """``(doc_id, unit, start, end, words, digest, again)`` for every unit of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "unit", "start", "end", "words", "digest"]
+        names = ["doc_id", "unit", "start", "end", "words", "digest", "again"]
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 some = batch.slice(at, 1024)
@@ -62,12 +64,12 @@ def text_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     docs_.append(np.full(len(found), doc, np.int64))
                     units.append(np.arange(len(found), dtype=np.int32))
                 if rows:
-                    start, end, words, digest = zip(*rows)
-                    columns = [np.concatenate(docs_), np.concatenate(units), *(np.array(c, np.int32) for c in (start, end, words)), np.array(digest, np.uint64).view(np.int64)]
+                    start, end, words, digest, again = zip(*rows)
+                    columns = [np.concatenate(docs_), np.concatenate(units), *(np.array(c, np.int32) for c in (start, end, words)), np.array(digest, np.uint64).view(np.int64), np.array(again)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     source = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    return source.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, "doc_id long, unit int, start int, end int, words int, digest long")
+    return source.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, "doc_id long, unit int, start int, end int, words int, digest long, again boolean")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -77,22 +79,25 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept_doc_id`` is a document that keeps the passage's first unit.
     """
     units = stored(text_units(docs, id_col, text_col), "units")
-    repeated = (
+    # Stored, so that both sides of the join are dealt out anew and a frequent digest can be split.
+    repeated = stored(
         units.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.max(F.struct("doc_id", "unit")).alias("last"))
-        .where("first != last")
-        .select("digest", "first")
+        .agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
+        .where("kept_doc_id != last OR within")
+        .select("digest", "kept_doc_id"),
+        "repeated-units",
     )
-    later = units.join(repeated, "digest").where(F.struct("doc_id", "unit") != F.col("first"))
+    later = units.join(repeated, "digest").where("doc_id != kept_doc_id OR again").drop("digest", "again")
     in_order = Window.partitionBy("doc_id").orderBy("unit")
-    runs = later.distinct().withColumn("run", F.col("unit") - F.row_number().over(in_order))
+    once = later.repartition("doc_id").dropDuplicates(["doc_id", "unit"])
+    runs = once.withColumn("run", F.col("unit") - F.row_number().over(in_order))
     return (
         runs.groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
-            F.min_by("first.doc_id", "unit").alias("kept_doc_id"),
+            F.min_by("kept_doc_id", "unit").alias("kept_doc_id"),
         )
         .where(F.col("words") >= min_words)
         .drop("run")

@@ -38,6 +38,7 @@ class Encoder:
         # White space has no ids where a normaliser collapses it and the word pattern skips it.
         self.drops_space = json.loads(content)["normalizer"] is not None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.marks = dict(zip(",.", self._ids([",", "."])))
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = self.first if self.drops_space else {}
 
@@ -53,9 +54,13 @@ class Encoder:
 
     def _learn(self, memo: dict[str, bytes], parts: set[str], lead: str) -> None:
         new = [p for p in parts if p not in memo]
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
+        # A mark after a letter has ids of its own, so "word," needs only "word".
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
+        plain = list((set(new) - set(marked) | {p[:-1] for p in marked}) - memo.keys())
+        for at in range(0, len(plain), 4096):
+            some = plain[at : at + 4096]
             memo.update(zip(some, self._ids([lead + p for p in some])))
+        memo.update((p, memo[p[:-1]] + self.marks[p[-1]]) for p in marked)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text in ``self.dtype``."""
@@ -69,6 +74,7 @@ class Encoder:
         for parts in cut:
             for p in parts:
                 if len(p) > LONGEST_PART:
-                    self.first.pop(p, None)
-                    self.later.pop(p, None)
+                    for known in (p, p[:-1]):
+                        self.first.pop(known, None)
+                        self.later.pop(known, None)
         return out
