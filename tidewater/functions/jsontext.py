@@ -12,19 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def element_text(raw: Column, parsed: Column) -> Column:
+def whole_document(text: Column) -> Column:
+    """The parsed value of a text that is one JSON document; NULL for anything else.
+
+    Parsing stops after the first value, so the text is parsed as the only
+    element of an array: text that follows the document is then an error.
+    """
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(inside) == 1, F.element_at(inside, 1))
+
+
+def quoted(text: Column) -> Column:
+    """A string as JSON text."""
+    return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
+
+
+def element_text(raw: Column, value: Column) -> Column:
     """JSON text of an array element unpacked by ``from_json(..., 'array<string>')``.
 
     That unpacking yields objects, arrays, numbers and booleans as JSON text,
-    string elements without their quotes and JSON null as SQL NULL; this
-    restores the last two as JSON.
+    string elements without their quotes and JSON null as SQL NULL; ``value``,
+    the same element as a variant, tells which of them were strings.
     """
-    quoted = F.regexp_replace(F.to_json(F.array(raw)), r"^\[|\]$", "")
-    return (
-        F.when(raw.isNull(), F.lit("null"))
-        .when(parsed.isNull() & ~raw.startswith("{") & ~raw.startswith("["), quoted)
-        .otherwise(raw)
-    )
+    return F.when(raw.isNull(), F.lit("null")).when(kind(value, "$") == "STRING", quoted(raw)).otherwise(raw)
 
 
 def key_present(v: Column, path: str) -> Column:
@@ -46,29 +56,19 @@ def text_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def parsed_elements(raw_items: Column, fields) -> Column:
-    """Classify every element of an ``array<string>`` of raw JSON texts in one pass.
+def parsed_elements(raw_items: Column, values: Column, fields) -> Column:
+    """Classify every element of an array given as raw JSON texts and as variants.
 
-    Each element is parsed to a variant exactly once; ``fields(v, raw)`` returns
-    the named columns computed from that variant and the raw text (``None``
-    when only the element text is wanted).  The result
-    is an array of structs holding ``item`` (the element's JSON text) and those
-    columns, to be exploded afterwards.  Classifying before the explode keeps
-    the optimizer from pushing a validity filter, with the parse inlined many
-    times, below the point where the element is parsed.
+    ``fields(v, raw)`` returns the named columns computed from an element's
+    variant and raw text (``None`` when only the element text is wanted).  The
+    result is an array of structs holding ``item`` (the element's JSON text) and
+    those columns, to be exploded afterwards.  Classifying before the explode
+    keeps the optimizer from pushing a validity filter, with the parse inlined
+    many times, below the point where the element is parsed.
     """
-    if fields is None:
-        # Only the element text is wanted: objects and arrays are already JSON
-        # text, so only scalar elements need a parse to tell strings apart.
-        def text_only(raw: Column) -> Column:
-            container = raw.startswith("{") | raw.startswith("[")
-            return F.struct(element_text(raw, F.when(~container, F.try_parse_json(raw))).alias("item"))
-
-        return F.transform(raw_items, text_only)
-    parsed = F.transform(raw_items, lambda raw: F.struct(raw.alias("raw"), F.try_parse_json(raw).alias("v")))
     return F.transform(
-        parsed,
-        lambda p: F.struct(element_text(p["raw"], p["v"]).alias("item"), *fields(p["v"], p["raw"])),
+        F.arrays_zip(raw_items.alias("raw"), values.alias("v")),
+        lambda p: F.struct(element_text(p["raw"], p["v"]).alias("item"), *(fields(p["v"], p["raw"]) if fields else [])),
     )
 
 

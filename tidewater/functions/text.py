@@ -71,8 +71,11 @@ def decode_entities(text: Column) -> Column:
 
 
 def clean_markup(text: Column) -> Column:
-    """Strip scripts, styles, comments and tags, decode entities, collapse white space."""
-    no_code = F.regexp_replace(text, r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)", "")
-    no_comments = F.regexp_replace(no_code, r"(?s)<!--.*?(?:-->|$)", "")
-    no_tags = F.regexp_replace(no_comments, r"<[A-Za-z/!][^>]*>", "")
+    """Strip scripts, styles, comments and tags, decode entities, collapse white space.
+
+    A script, style or comment that is never closed hides nothing: its text stays.
+    """
+    no_code = F.regexp_replace(text, r"(?is)<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>", "")
+    no_comments = F.regexp_replace(no_code, r"(?s)<!--.*?-->", "")
+    no_tags = F.regexp_replace(no_comments, r"<(?:[A-Za-z/]|![A-Za-z])[^>]*>", "")
     return collapse_space(decode_entities(no_tags))

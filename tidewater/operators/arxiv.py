@@ -160,7 +160,7 @@ def normalize_authors(papers: DataFrame) -> DataFrame:
 
 def paper_topics(papers: DataFrame, topic_terms: DataFrame) -> DataFrame:
     """Sorted distinct research topics having a term among each abstract's tokens."""
-    terms = topic_terms.where(F.col("scope") == "arxiv").select("topic", F.col("term").alias("token"))
+    terms = topic_terms.where(F.col("scope") == "arxiv").select("topic", F.lower("term").alias("token")).distinct()
     tokens = papers.select("id", F.explode(F.array_distinct(word_tokens(F.col("abstract")))).alias("token"))
     hits = tokens.join(terms, "token").groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics"))
     return papers.select("id").join(hits, "id", "left").select(

@@ -16,8 +16,10 @@ from tidewater.functions.jsontext import (
     key_present,
     kind,
     parsed_elements,
+    quoted,
     stage_elements,
     text_at,
+    whole_document,
 )
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 
@@ -55,8 +57,9 @@ MAX_FACET_BUCKETS = 100_000
 
 
 def _ok_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("http_status") == 200).withColumn(
-        "_items", F.from_json("body", "array<string>")
+    values = F.try_variant_get(whole_document(F.col("body")), "$", "array<variant>")
+    return pages.where(F.col("http_status") == 200).withColumns(
+        {"_values": values, "_items": F.when(values.isNotNull(), F.from_json("body", "array<string>"))}
     )
 
 
@@ -66,13 +69,13 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     Columns: page_id, position, fetched_at, polled_repository, item.
     """
     ok = _ok_pages(pages).withColumn("polled_repository", F.get_json_object("request", "$.repository"))
-    items = explode_elements(ok, parsed_elements(F.col("_items"), None), ["page_id", "fetched_at", "polled_repository"])
+    items = explode_elements(ok, parsed_elements(F.col("_items"), F.col("_values"), None), ["page_id", "fetched_at", "polled_repository"])
     return items.select("page_id", "position", "fetched_at", "polled_repository", "item")
 
 
 def _event_fields(v: Column, raw: Column) -> list[Column]:
     """Validity reason (NULL when valid) and record fields of one parsed event item."""
-    item_is_object = raw.startswith("{") & v.isNotNull()
+    item_is_object = is_object(v, "$")
     id_kind = kind(v, "$.id")
     bad_id = key_present(v, "$.id") & ~F.coalesce(
         id_kind.rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"),
@@ -94,6 +97,7 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
         .when(missing, F.lit("missing_field"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
+    payload = F.from_json(raw, "payload string")["payload"]
     return [
         reason.alias("reason"),
         text_at(v, "$.id").alias("event_id"),
@@ -101,7 +105,7 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
         text_at(v, "$.repo.name").alias("repository"),
         text_at(v, "$.actor.login").alias("user"),
         ts.alias("timestamp"),
-        F.when(raw.startswith("{"), F.get_json_object(raw, "$.payload")).alias("payload"),
+        F.when(kind(v, "$.payload") == "STRING", quoted(payload)).otherwise(payload).alias("payload"),
     ]
 
 
@@ -113,7 +117,7 @@ def stage_items(pages: DataFrame) -> DataFrame:
     fetched_at, position, reason, item and the record fields.
     """
     ok = _ok_pages(pages)
-    elements = parsed_elements(F.col("_items"), _event_fields)
+    elements = parsed_elements(F.col("_items"), F.col("_values"), _event_fields)
     return stage_elements(ok, elements, F.col("_items").isNull(), F.col("body"), ["page_id", "fetched_at"])
 
 

@@ -64,14 +64,17 @@ def predict_categories(model: PipelineModel, articles: DataFrame) -> DataFrame:
 
 
 def topic_model(
-    papers: DataFrame, k: int = 8, max_iter: int = 20, vocab_size: int = 20_000, model_path: str | None = None
+    papers: DataFrame, k: int = 8, max_iter: int = 20, vocab_size: int = 1 << 20, model_path: str | None = None
 ) -> DataFrame:
-    """Latent topics of stored abstracts (LDA); each paper with its topic mixture and top topic."""
+    """Latent topics of stored abstracts (LDA); each paper with its topic mixture and top topic.
+
+    Every iteration reads every abstract.
+    """
     docs = papers.where(F.col("abstract").isNotNull()).select("id", "abstract")
     tokenizer = RegexTokenizer(inputCol="abstract", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     stop = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=STOP_WORDS)
     cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=2.0)
-    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=7, featuresCol="features")
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=7, featuresCol="features")
     model = Pipeline(stages=[tokenizer, stop, cv, lda]).fit(docs)
     if model_path:
         model.write().overwrite().save(model_path)

@@ -19,6 +19,7 @@ from tidewater.functions.jsontext import (
     parsed_elements,
     stage_elements,
     text_at,
+    whole_document,
 )
 from tidewater.functions.text import clean_markup, count_words, word_tokens
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
@@ -60,27 +61,18 @@ HEADLINE_CATEGORIES = ["technology", "science", "business", "health", "general"]
 
 
 def _ok_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("http_status") == 200).select(
+    """Successful pages with the articles of a body that is a JSON object, as texts and as variants."""
+    parsed = pages.where(F.col("http_status") == 200).withColumn("_document", whole_document(F.col("body")))
+    values = F.when(is_object(F.col("_document"), "$"), F.try_variant_get("_document", "$.articles", "array<variant>"))
+    return parsed.select(
         "page_id",
         "fetched_at",
-        "request",
         "body",
-        F.try_parse_json("body").isNotNull().alias("_valid_json"),
-        F.from_json("body", "struct<articles: array<string>>").alias("_b"),
-    )
-
-
-def _with_articles(pages: DataFrame) -> DataFrame:
-    """Successful pages whose body is a JSON object with an ``articles`` array."""
-    ok = _ok_pages(pages).where(
-        F.col("_valid_json") & F.col("body").startswith("{") & F.col("_b.articles").isNotNull()
-    )
-    return ok.select(
-        "page_id",
-        "fetched_at",
         F.get_json_object("request", "$.category").alias("category"),
         F.get_json_object("request", "$.language").alias("language"),
-        F.col("_b.articles").alias("_items"),
+        F.col("_document").isNotNull().alias("_valid_json"),
+        values.alias("_values"),
+        F.when(values.isNotNull(), F.from_json("body", "articles array<string>")["articles"]).alias("_items"),
     )
 
 
@@ -90,7 +82,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     Columns: page_id, position, fetched_at, category, language, item.
     """
     keep = ["page_id", "fetched_at", "category", "language"]
-    items = explode_elements(_with_articles(pages), parsed_elements(F.col("_items"), None), keep)
+    items = explode_elements(_ok_pages(pages), parsed_elements(F.col("_items"), F.col("_values"), None), keep)
     return items.select("page_id", "position", "fetched_at", "category", "language", "item")
 
 
@@ -100,7 +92,7 @@ def _author(v: Column) -> Column:
     raw = F.when(k == "STRING", text_at(v, "$.author")).when(
         k.isNotNull() & (k != "VOID"), F.to_json(F.try_variant_get(v, "$.author", "variant"))
     )
-    return F.when(raw.isNull() | (raw == "") | (raw == "[]"), F.lit("Unknown")).otherwise(raw)
+    return F.when(raw.isNull() | (raw == ""), F.lit("Unknown")).otherwise(raw)
 
 
 def article_id(url: Column, published_at: Column) -> Column:
@@ -110,7 +102,7 @@ def article_id(url: Column, published_at: Column) -> Column:
 
 def _article_fields(v: Column, raw: Column) -> list[Column]:
     """Validity reason (NULL when valid) and record fields of one parsed article."""
-    item_is_object = raw.startswith("{") & v.isNotNull()
+    item_is_object = is_object(v, "$")
     missing = (
         ~key_present(v, "$.title")
         | ~key_present(v, "$.content")
@@ -147,16 +139,8 @@ def stage_items(pages: DataFrame) -> DataFrame:
     Columns: page_id, fetched_at, category, language, position, reason, item
     and the record fields.
     """
-    ok = _ok_pages(pages).select(
-        "page_id",
-        "fetched_at",
-        "body",
-        "_valid_json",
-        F.get_json_object("request", "$.category").alias("category"),
-        F.get_json_object("request", "$.language").alias("language"),
-        F.when(F.col("_valid_json") & F.col("body").startswith("{"), F.col("_b.articles")).alias("_items"),
-    )
-    elements = parsed_elements(F.col("_items"), _article_fields)
+    ok = _ok_pages(pages)
+    elements = parsed_elements(F.col("_items"), F.col("_values"), _article_fields)
     keep = ["page_id", "fetched_at", "category", "language"]
     return stage_elements(ok, elements, ~F.col("_valid_json"), F.col("body"), keep)
 

@@ -7,9 +7,13 @@ streaming job runs (see :mod:`tidewater.streaming.ingest`).
 
 Idempotence: every table carries ``_batch_id`` as its last partition level and
 a batch writes with dynamic partition overwrite, so running a batch again
-replaces exactly its own files.  Rows already stored by an *earlier* batch are
-removed with an anti join on the feed key, which makes copies that arrive in a
-later poll add nothing.  Where the key determines the event time (a news id
+replaces exactly its own files.  A small log gives each piece of work (a stream
+and its epoch, or one batch run) an id that is unique in the store; a replay finds
+its old id, and a new stream over a filled store never meets another's ids.  Rows
+already stored by *another* batch are removed with an anti join on the feed key,
+which makes copies that arrive in a later poll add nothing; rejected items are
+matched on page and position in the same way.  One job at a time may write to a
+feed's tables.  Where the key determines the event time (a news id
 hashes the publish time; a DNS capture is its own row) the anti join also
 matches on the date partition columns, so the cold table is only read for the
 days present in the batch.
@@ -17,6 +21,7 @@ days present in the batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -29,8 +34,13 @@ from tidewater import schemas
 from tidewater.functions.times import as_of_literal
 from tidewater.operators import arxiv, dns, github, news
 from tidewater.operators.github import earliest_copy
+from tidewater.plans.tiers import hot_window
 
 BATCH = "_batch_id"
+QUARANTINE_PLACE = ("page_id", "position", "entry_index", "capture_id")
+BATCH_LOG = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType()), T.StructField(BATCH, T.LongType())]
+)
 HOT_DAYS = 10
 HOT_FILE_ROWS = 1_000_000
 
@@ -156,7 +166,7 @@ FEEDS = {spec.name: spec for spec in (GITHUB, NEWS, ARXIV, DNS)}
 
 def table_paths(out_dir: str, spec: FeedSpec) -> dict[str, str]:
     base = f"{out_dir.rstrip('/')}/{spec.name}"
-    return {"cold": f"{base}/cold", "hot": f"{base}/hot", "quarantine": f"{base}/quarantine"}
+    return {"cold": f"{base}/cold", "hot": f"{base}/hot", "quarantine": f"{base}/quarantine", "batches": f"{base}/batches"}
 
 
 def _hot_schema(spec: FeedSpec) -> T.StructType:
@@ -173,14 +183,20 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """A table written by this module (with its ``_batch_id``), or None if none exists yet."""
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(_with_batch(schema)).parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A table written by this module (with its ``_batch_id``), or None if none exists yet."""
+    return _read_if_there(spark, path, _with_batch(schema))
+
+
 def read_cold(spark: SparkSession, out_dir: str, spec: FeedSpec) -> DataFrame:
     df = read_stored(spark, table_paths(out_dir, spec)["cold"], spec.record)
     if df is None:
@@ -188,12 +204,13 @@ def read_cold(spark: SparkSession, out_dir: str, spec: FeedSpec) -> DataFrame:
     return df.select(*spec.record_columns)
 
 
-def read_hot(spark: SparkSession, out_dir: str, spec: FeedSpec) -> DataFrame:
+def read_hot(spark: SparkSession, out_dir: str, spec: FeedSpec, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The rows of the last ten days before ``as_of``; the day partitions bound what is read."""
     schema = _hot_schema(spec)
     df = read_stored(spark, table_paths(out_dir, spec)["hot"], schema)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    return hot_window(df, as_of, HOT_DAYS)[0].select(*[f.name for f in schema.fields])
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, spec: FeedSpec) -> DataFrame:
@@ -204,7 +221,7 @@ def read_quarantine(spark: SparkSession, out_dir: str, spec: FeedSpec) -> DataFr
 
 
 def new_records(spark: SparkSession, accepted: DataFrame, out_dir: str, spec: FeedSpec, batch_id: int) -> DataFrame:
-    """Deduplicated accepted rows of this batch that no earlier batch stored.
+    """Deduplicated accepted rows of this batch that no other batch stored.
 
     The landed table promises unique capture ids for DNS, so only the other
     feeds need the in-batch dedup (a shuffle on the key).  Where a repeated
@@ -215,7 +232,7 @@ def new_records(spark: SparkSession, accepted: DataFrame, out_dir: str, spec: Fe
     stored = read_stored(spark, table_paths(out_dir, spec)["cold"], spec.record)
     if stored is None:
         return batch
-    earlier = stored.where(F.col(BATCH) < F.lit(batch_id))
+    earlier = stored.where(~F.col(BATCH).eqNullSafe(F.lit(batch_id)))
     keys = [spec.key]
     if spec.dated_key:
         keys += ["year", "month", "day"]
@@ -227,7 +244,24 @@ def new_records(spark: SparkSession, accepted: DataFrame, out_dir: str, spec: Fe
     return batch.join(earlier.select(*keys), keys, "left_anti")
 
 
+def new_rejects(spark: SparkSession, rejected: DataFrame, out_dir: str, spec: FeedSpec, batch_id: int) -> DataFrame:
+    """Rejected items whose page and position no other batch has in quarantine."""
+    stored = read_stored(spark, table_paths(out_dir, spec)["quarantine"], spec.quarantine_schema)
+    if stored is None:
+        return rejected
+    place = [c for c in spec.quarantine_schema.fieldNames() if c in QUARANTINE_PLACE]
+    others = stored.where(~F.col(BATCH).eqNullSafe(F.lit(batch_id))).select(*[F.col(c).alias(f"_{c}") for c in place])
+    return rejected.join(others, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place], "left_anti")
+
+
+def _encoded(df: DataFrame, partitions: list[str]) -> tuple[DataFrame, list[str]]:
+    """Text partitions under an encoded copy, as a folder name can't tell an empty text from NULL."""
+    texts = [c for c in partitions if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({f"{c}_part": F.concat(F.lit("="), F.col(c)) for c in texts}), [f"{c}_part" if c in texts else c for c in partitions]
+
+
 def _write(df: DataFrame, path: str, partitions: list[str], max_rows: int | None = None) -> None:
+    df, partitions = _encoded(df, partitions)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
     if max_rows:
         w = w.option("maxRecordsPerFile", max_rows)
@@ -278,11 +312,11 @@ def ingest_batch(
         # the rebalance hint lets adaptive execution split a hot partition.
         cold = fresh.select(*spec.record_columns, BATCH).hint("rebalance", *spec.cold_partitions)
         _write(cold, paths["cold"], spec.cold_partitions)
-        end = as_of_literal(as_of)
-        start = end - F.expr(f"INTERVAL {HOT_DAYS} DAYS")
-        hot = fresh.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        # Later rows are kept as well: they are recent once as_of has moved on.
+        start = as_of_literal(as_of) - F.expr(f"INTERVAL {HOT_DAYS} DAYS")
+        hot = fresh.where(F.col("timestamp") >= start)
         _write(hot.hint("rebalance", *spec.hot_partitions), paths["hot"], spec.hot_partitions, HOT_FILE_ROWS)
-        rejected = spec.reject(staged).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rejected = new_rejects(spark, spec.reject(staged), out_dir, spec, batch_id).withColumn(BATCH, F.lit(batch_id).cast("long"))
         _write(rejected.hint("rebalance"), paths["quarantine"], [])
         return {"batch_id": batch_id}
     finally:
@@ -290,13 +324,24 @@ def ingest_batch(
             df.unpersist()
 
 
-def next_batch_id(spark: SparkSession, out_dir: str, spec: FeedSpec) -> int:
-    """One more than the largest batch id stored so far (1 for an empty store)."""
-    stored = read_stored(spark, table_paths(out_dir, spec)["cold"], spec.record)
-    if stored is None:
-        return 1
-    top = stored.agg(F.max(BATCH)).first()[0]
-    return 1 if top is None else int(top) + 1
+def claim_batch(spark: SparkSession, out_dir: str, spec: FeedSpec, source: str, epoch: int) -> int:
+    """The store-wide id of ``epoch`` of ``source``: the one it had before, or a new one.
+
+    New ids follow all ids in the log and in the tables.
+    """
+    paths = table_paths(out_dir, spec)
+    log = _read_if_there(spark, paths["batches"], BATCH_LOG)
+    top = 0
+    if log is not None:
+        mine = log.where((F.col("source") == source) & (F.col("epoch") == epoch)).first()
+        if mine:
+            return mine[BATCH]
+        top = log.agg(F.max(BATCH)).first()[0] or 0
+    for name, schema in (("cold", spec.record), ("quarantine", spec.quarantine_schema)):
+        stored = read_stored(spark, paths[name], schema)
+        top = max(top, (stored is not None and stored.agg(F.max(BATCH)).first()[0]) or 0)
+    spark.createDataFrame([(source, epoch, top + 1)], BATCH_LOG).coalesce(1).write.mode("append").parquet(paths["batches"])
+    return top + 1
 
 
 def run_feed_ingest(
@@ -310,6 +355,6 @@ def run_feed_ingest(
 ) -> DataFrame:
     """Run one batch ingest for ``feed`` and return the cold table read back."""
     spec = FEEDS[feed]
-    bid = batch_id if batch_id is not None else next_batch_id(spark, out_dir, spec)
+    bid = batch_id if batch_id is not None else claim_batch(spark, out_dir, spec, f"run-{uuid.uuid4()}", 0)
     ingest_batch(spark, landed, out_dir, spec, bid, as_of=as_of, steps=steps)
     return read_cold(spark, out_dir, spec)

@@ -115,7 +115,10 @@ def compact_partitions(
         F.ceil(F.count(F.lit(1)) / F.lit(float(target_rows))).cast("long").alias("_files")
     )
     salt = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("_files"))
-    rows = df.where(closed).join(counts, partitions).withColumn("_unit", salt)
+    # A partition value can be NULL, which a plain join would drop.
+    of = counts.select("_files", *[F.col(p).alias(f"_of_{p}") for p in partitions])
+    same = [F.col(p).eqNullSafe(F.col(f"_of_{p}")) for p in partitions]
+    rows = df.where(closed).join(of, same).withColumn("_unit", salt)
     rows.repartition(*partitions, "_unit").select(*schema.fieldNames()).write.mode("errorifexists").partitionBy(
         *partitions
     ).parquet(dst_path)
