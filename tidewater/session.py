@@ -33,6 +33,11 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def bound_python_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Limit the bytes of one batch handed to Python, so that long texts don't fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
