@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import decontaminate, jobs, languages, packing, repeats, simhash
-from tidewater.session import stored
+from tidewater.session import bound_python_batches, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The language is predicted for every document and replaces a missing label.
     """
+    bound_python_batches(spark)
     found = docs.withColumn("_found", languages.language_of(F.col("text"), languages.train(docs)))
     known = found.where(F.col("_found.lang") != languages.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
@@ -28,21 +29,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of every group of near-duplicates."""
+    bound_python_batches(spark)
     return simhash.keep_one_per_group(docs, shingle=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; ``n_chars`` follows the text."""
+    bound_python_batches(spark)
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    bound_python_batches(spark)
     return decontaminate.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in windows of 2,048."""
+    bound_python_batches(spark)
     return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), with_ids=True)
 
 

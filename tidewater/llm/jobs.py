@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import decontaminate, languages, licences, packing, repeats, sharding, simhash, token_files
+from tidewater.session import bound_python_batches
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    bound_python_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -16,7 +16,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PARTS = 1_500_000  # parts remembered before the memo starts anew; bounds memory, never changes ids
+MEMO_PARTS = 600_000  # parts remembered before the memo starts anew; bounds memory, never changes ids
 LONGEST_PART = 64  # longer parts are rarely met again and aren't remembered
 
 # A blank next to other white space or at an end isn't a safe cut where white space has ids of its own.
