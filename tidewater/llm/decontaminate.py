@@ -44,20 +44,28 @@ def normalised(text: str) -> tuple[np.ndarray, np.ndarray]:
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     codes = np.frombuffer(low.encode("utf-32-le", "surrogatepass"), "<u4")
     blank = (codes <= 32) | (codes == 0xA0)
-    keep = ~(blank & np.r_[False, blank[:-1]]) if len(codes) else blank
-    at = np.flatnonzero(keep)
-    return np.where(blank[at], 32, codes[at]).astype(np.uint32), at
+    again = blank[1:] & blank[:-1]
+    one = np.where(blank, np.uint32(32), codes)
+    if not again.any():
+        return one, np.arange(len(one))
+    at = np.flatnonzero(~np.r_[False, again])
+    return one[at], at
 
 
 def grams(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``Q`` characters from each position on."""
     if len(codes) < Q:
         return np.zeros(0, np.uint64)
-    wide, n = codes.astype(np.uint64), len(codes) - Q + 1
-    out = wide[:n].copy()
-    for k in range(1, Q):
-        out *= np.uint64(BASE)
-        out += wide[k : k + n]
+    # Hashes of runs of 1, 2, 4, ... characters; those that add up to Q are joined.
+    run, width, out, done = codes.astype(np.uint64), 1, None, 0
+    while done < Q:
+        if Q & width:
+            n = len(codes) - done - width + 1
+            out = run[:n] if out is None else out[:n] * np.uint64(pow(BASE, width, 2**64)) + run[done : done + n]
+            done += width
+        if done < Q:
+            run = run[:-width] * np.uint64(pow(BASE, width, 2**64)) + run[width:]
+            width *= 2
     return out * np.uint64(BASE)
 
 
@@ -66,12 +74,19 @@ def edit_budget(length: int) -> int:
     return min(int(length * MAX_ERROR), (length - Q) // Q)
 
 
-def alignment(item: np.ndarray, text: np.ndarray, shift: int, width: int) -> tuple[int, int, int]:
+def alignment(item: np.ndarray, text: np.ndarray, shift: int, width: int, budget: int) -> tuple[int, int, int] | None:
     """Fewest edits between the item and a part of ``text``, with the part's start and end.
 
-    Only diagonals ``shift`` to ``shift + width`` are visited.
+    Only diagonals ``shift`` to ``shift + width`` are visited; None if ``budget``
+    edits aren't enough.
     """
     far = 1 << 20
+    low, high = max(0, shift), min(len(text), shift + width + len(item))
+    if high - low >= len(item):  # without edits the item lies on one diagonal
+        same = (np.lib.stride_tricks.sliding_window_view(text[low:high], len(item)) == item).all(axis=1)
+        if same.any():
+            start = low + int(same.argmax())
+            return 0, start, start + len(item)
     band = np.arange(width + 1)
     place = shift + band  # text position that the item's next character would meet
     cost = np.where((place >= 0) & (place <= len(text)), 0, far)
@@ -82,9 +97,13 @@ def alignment(item: np.ndarray, text: np.ndarray, shift: int, width: int) -> tup
         differs = np.ones(width + 1, bool)
         differs[inside] = text[place[inside]] != char
         across = np.where(inside, cost + differs, far)
-        down = np.r_[cost[1:], far] + 1  # the item has a character that the text lacks
-        best = np.where(down < across, down, across)
-        begun = np.where(down < across, np.r_[start[1:], 0], start)
+        down = np.full(width + 1, far)  # the item has a character that the text lacks
+        down[:-1] = cost[1:] + 1
+        best = np.minimum(down, across)
+        if best.min() > budget:
+            return None
+        begun = start.copy()
+        np.copyto(begun[:-1], start[1:], where=(down < across)[:-1])
         # The text may have characters that the item lacks: the cheapest way from the left.
         lead = best - band
         low = np.minimum.accumulate(lead)
@@ -92,7 +111,7 @@ def alignment(item: np.ndarray, text: np.ndarray, shift: int, width: int) -> tup
         cost, start = low + band, begun[source]
     cost = np.where(shift + len(item) + band <= len(text), cost, far)
     end = int(np.argmin(cost))
-    return int(cost[end]), int(start[end]), shift + len(item) + end
+    return (int(cost[end]), int(start[end]), shift + len(item) + end) if cost[end] <= budget else None
 
 
 class Items:
@@ -111,6 +130,7 @@ class Items:
         self.hashes = all_hashes[order]
         self.item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
         self.offset = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        self.distinct, self.first, self.copies = np.unique(self.hashes, return_index=True, return_counts=True)
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -118,9 +138,11 @@ class Items:
         """``(item, band)`` that reach the item's bound of shared q-grams."""
         hashes = grams(codes)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
-        low = np.searchsorted(self.hashes, hashes[at], "left")
-        count = np.searchsorted(self.hashes, hashes[at], "right") - low
-        at, low, count = (x[count > 0] for x in (at, low, count))
+        low = np.searchsorted(self.distinct, hashes[at])
+        low[low == len(self.distinct)] = 0
+        same = self.distinct[low] == hashes[at]
+        at, low = at[same], low[same]
+        low, count = self.first[low], self.copies[low]
         if not len(at):
             return []
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -139,8 +161,9 @@ class Items:
             text = codes[at : at + TEXT_BLOCK + self.overlap]
             for item, band in self._bands(text):
                 width = int(self.budget[item]) + 1
-                edits, start, end = alignment(self.codes[item], text, band * width - self.overlap, 2 * width)
-                if edits <= self.budget[item]:
+                passage = alignment(self.codes[item], text, band * width - self.overlap, 2 * width, int(self.budget[item]))
+                if passage:
+                    edits, start, end = passage
                     best.setdefault(item, []).append((edits, start + at, end + at))
         found = set()
         for item, passages in best.items():

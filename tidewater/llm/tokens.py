@@ -16,14 +16,19 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PARTS = 600_000  # parts remembered before the memo starts anew; bounds memory, never changes ids
+MEMO_PARTS = 1_200_000  # parts remembered before the memo starts anew; bounds memory, never changes ids
 LONGEST_PART = 64  # longer parts are rarely met again and aren't remembered
 
 # A blank next to other white space or at an end isn't a safe cut where white space has ids of its own.
-UNSAFE = re.compile(r"\s \S|\S \s|\s \s|^ | $")
+UNSAFE_AFTER, UNSAFE_BEFORE = re.compile(r" \s"), re.compile(r"[^\S ] ")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _safe(text: str) -> bool:
+    """Whether every blank stands between two characters that aren't white space."""
+    return not (text[:1] == " " or text[-1:] == " " or UNSAFE_AFTER.search(text) or UNSAFE_BEFORE.search(text))
+
+
 class Encoder:
     """Encodes texts with one vocabulary file; control strings inside a text are ordinary text."""
 
@@ -52,29 +57,29 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, memo: dict[str, bytes], parts: set[str], lead: str) -> None:
+    def _learn(self, memo: dict[str, bytes], parts: set[str], lead: str) -> list[str]:
+        """Add the parts that are new; returns those too long to keep for other texts."""
         new = [p for p in parts if p not in memo]
         # A mark after a letter has ids of its own, so "word," needs only "word".
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        plain = list((set(new) - set(marked) | {p[:-1] for p in marked}) - memo.keys())
+        stems = {p[:-1] for p in marked}
+        plain = [p for p in set(new).difference(marked) | stems if p not in memo]
         for at in range(0, len(plain), 4096):
             some = plain[at : at + 4096]
             memo.update(zip(some, self._ids([lead + p for p in some])))
         memo.update((p, memo[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        return [p for p in [*plain, *marked] if len(p) > LONGEST_PART]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text in ``self.dtype``."""
         if len(self.first) + len(self.later) > MEMO_PARTS:
             self.first.clear()
             self.later.clear()
-        cut = [t.split(" ") if self.drops_space or not UNSAFE.search(t) else SAFE_CUT.split(t) for t in texts]
-        self._learn(self.first, {parts[0] for parts in cut}, "")
-        self._learn(self.later, set().union(*(parts[1:] for parts in cut)), "" if self.drops_space else " ")
+        cut = [t.split(" ") if self.drops_space or _safe(t) else SAFE_CUT.split(t) for t in texts]
+        once = [(self.first, self._learn(self.first, {parts[0] for parts in cut}, ""))]
+        once.append((self.later, self._learn(self.later, set().union(*(parts[1:] for parts in cut)), "" if self.drops_space else " ")))
         out = [self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:])) for parts in cut]
-        for parts in cut:
-            for p in parts:
-                if len(p) > LONGEST_PART:
-                    for known in (p, p[:-1]):
-                        self.first.pop(known, None)
-                        self.later.pop(known, None)
+        for memo, long in once:
+            for p in long:
+                memo.pop(p, None)
         return out
