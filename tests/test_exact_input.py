@@ -16,6 +16,8 @@ from tidewater.streaming import ingest as stream
 
 AT = dt.datetime(2024, 3, 31, 12)
 
+# All events, articles and markup below are made up for the tests.
+
 
 def event(key, day="2024-03-30", **more):
     base = {"id": str(key), "type": "PushEvent", "repo": {"name": "a/b"}, "actor": {"login": "u"}, "created_at": f"{day}T10:00:00Z", "payload": {"b": 1, "a": [2]}}
