@@ -12,21 +12,54 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PARTS = 1_200_000  # parts remembered before the memo starts anew; bounds memory, never changes ids
+MEMO_PARTS = 1_200_000  # parts remembered before a memo starts anew; bounds memory, never changes ids
 LONGEST_PART = 64  # longer parts are rarely met again and aren't remembered
 
 # A blank next to other white space or at an end isn't a safe cut where white space has ids of its own.
-UNSAFE_AFTER, UNSAFE_BEFORE = re.compile(r" \s"), re.compile(r"[^\S ] ")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+# Digits and marks after a word have ids of their own.
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-@\[-`{-~]+)")
 
 
-def _safe(text: str) -> bool:
-    """Whether every blank stands between two characters that aren't white space."""
-    return not (text[:1] == " " or text[-1:] == " " or UNSAFE_AFTER.search(text) or UNSAFE_BEFORE.search(text))
+class UnsafeCut(Exception):
+    """A part has white space at an end, so the blank beside it belongs to a longer gap."""
+
+
+def _edged(part: str) -> bool:
+    return not part or part[0].isspace() or part[-1].isspace()
+
+
+class Memo(dict[str, bytes]):
+    """Ids of text parts, found when a part is first looked up."""
+
+    def __init__(self, encoder: Encoder, lead: str) -> None:
+        self.encoder, self.lead = encoder, lead
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self._find(part)
+        if len(part) <= LONGEST_PART:
+            if len(self) >= MEMO_PARTS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+    def _find(self, part: str) -> bytes:
+        encoder = self.encoder
+        if not encoder.drops_space and _edged(part):
+            raise UnsafeCut
+        if "\n" in part:
+            lines = part.split("\n")
+            if encoder.drops_space or not any(map(_edged, lines)):
+                return self[lines[0]] + b"".join(encoder.line + encoder.first[line] for line in lines[1:])
+        cut = WORD_AND_MARKS.fullmatch(part)
+        if cut and cut[1].isalpha():
+            return self[cut[1]] + encoder.first[cut[2]]
+        return encoder.whole(self.lead + part)
 
 
 class Encoder:
@@ -43,9 +76,10 @@ class Encoder:
         # White space has no ids where a normaliser collapses it and the word pattern skips it.
         self.drops_space = json.loads(content)["normalizer"] is not None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.marks = dict(zip(",.", self._ids([",", "."])))
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = self.first if self.drops_space else {}
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.line = self.whole("\n")
+        self.first = Memo(self, "")
+        self.later = self.first if self.drops_space else Memo(self, " ")
 
     @classmethod
     def open(cls, path: str) -> Encoder:
@@ -54,32 +88,22 @@ class Encoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, memo: dict[str, bytes], parts: set[str], lead: str) -> list[str]:
-        """Add the parts that are new; returns those too long to keep for other texts."""
-        new = [p for p in parts if p not in memo]
-        # A mark after a letter has ids of its own, so "word," needs only "word".
-        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        stems = {p[:-1] for p in marked}
-        plain = [p for p in set(new).difference(marked) | stems if p not in memo]
-        for at in range(0, len(plain), 4096):
-            some = plain[at : at + 4096]
-            memo.update(zip(some, self._ids([lead + p for p in some])))
-        memo.update((p, memo[p[:-1]] + self.marks[p[-1]]) for p in marked)
-        return [p for p in [*plain, *marked] if len(p) > LONGEST_PART]
+    def whole(self, text: str) -> bytes:
+        """Ids of ``text`` encoded in one piece."""
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def _encode(self, text: str) -> bytes:
+        parts = iter(text.split(" "))
+        try:
+            return self.first[next(parts)] + b"".join(map(self.later.__getitem__, parts))
+        except UnsafeCut:
+            found, memo = [], self.first
+            for part in SAFE_CUT.split(text):
+                found.append(self.whole(memo.lead + part) if _edged(part) or " " in part else memo[part])
+                memo = self.later
+            return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text in ``self.dtype``."""
-        if len(self.first) + len(self.later) > MEMO_PARTS:
-            self.first.clear()
-            self.later.clear()
-        cut = [t.split(" ") if self.drops_space or _safe(t) else SAFE_CUT.split(t) for t in texts]
-        once = [(self.first, self._learn(self.first, {parts[0] for parts in cut}, ""))]
-        once.append((self.later, self._learn(self.later, set().union(*(parts[1:] for parts in cut)), "" if self.drops_space else " ")))
-        out = [self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:])) for parts in cut]
-        for memo, long in once:
-            for p in long:
-                memo.pop(p, None)
-        return out
+        return [self._encode(text) for text in texts]
