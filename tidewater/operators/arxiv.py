@@ -224,3 +224,61 @@ def period_trends(papers: DataFrame) -> DataFrame:
     return rolled.where(F.col("_g") < 15).select(
         "category", "year", "quarter", "month", level.alias("level"), "papers"
     )
+
+
+def paper_revisions(papers: DataFrame) -> DataFrame:
+    """Every version of every paper: when it was first seen and what changed from the version before.
+
+    ``papers`` are parsed entries with repeats; the earliest copy of a version
+    counts.  A null text equals a null text.
+    """
+    first = F.min(F.struct("fetched_at", "page_id", "title", "abstract")).alias("first")
+    versions = papers.groupBy("id", "version").agg(first).select("id", "version", "first.*")
+    history = Window.partitionBy("id").orderBy("version")
+    before = F.lag(F.struct("version", "title", "abstract")).over(history)
+    seen = versions.withColumn("_before", before).withColumn("is_current", F.lead("version").over(history).isNull())
+
+    def changed(text: str) -> Column:
+        differs = ~F.col(text).eqNullSafe(F.col(f"_before.{text}"))
+        return F.when(F.col("_before").isNotNull(), differs).alias(f"{text}_changed")
+
+    return seen.select(
+        "id",
+        "version",
+        F.col("fetched_at").alias("first_seen"),
+        "title",
+        "abstract",
+        F.col("_before.version").alias("previous_version"),
+        changed("title"),
+        changed("abstract"),
+        "is_current",
+    )
+
+
+def stage_export(export: DataFrame) -> DataFrame:
+    """Rows of a bulk paper export as paper records, each with the reason it is incomplete (NULL if it isn't)."""
+    incomplete = F.col("paper_id").isNull() | F.col("title").isNull() | F.col("submitted_at").isNull()
+    return export.select(
+        "record_id",
+        "version",
+        F.when(incomplete, F.lit("missing_field")).alias("reason"),
+        F.to_json(F.struct(*export.columns)).alias("entry"),
+        F.col("paper_id").alias("id"),
+        collapse_space(F.col("title")).alias("title"),
+        collapse_space(F.col("abstract")).alias("abstract"),
+        F.transform("authors", collapse_space).alias("authors"),
+        F.when(F.trim("categories") != "", F.split(F.trim("categories"), r"\s+")[0]).alias("category"),
+        F.col("submitted_at").alias("timestamp"),
+        *date_parts(F.col("submitted_at")),
+    )
+
+
+def accepted_export(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("reason").isNull()).select("record_id", "version", *RECORD_COLUMNS)
+
+
+def rejected_export(staged: DataFrame) -> DataFrame:
+    """Incomplete export rows in the feed's quarantine columns; entry index -1 marks a row of an export."""
+    return staged.where(F.col("reason").isNotNull()).select(
+        F.col("record_id").alias("page_id"), F.lit(-1).alias("entry_index"), "reason", "entry"
+    )

@@ -530,3 +530,31 @@ def nxdomain_clients(messages: DataFrame, k: int = 10) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "day", "rank", "client", "nxdomain", "domains"
     )
+
+
+def risky_clients(messages: DataFrame, domain_rules: DataFrame, risky: tuple[str, ...] = ("malware", "phishing")) -> DataFrame:
+    """Clients that asked for a domain whose longest listed suffix has a risky category.
+
+    Queries are counted per client and domain before anything is joined, so a
+    domain with much traffic is one row per client.
+    """
+    asked = (
+        messages.select("client", "captured_at", "is_response", *flat_columns())
+        .where(~F.col("is_response") & F.col("domain").isNotNull())
+        .groupBy("client", "domain")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first"), F.max("captured_at").alias("last"))
+    )
+    listed = domain_categories(messages, domain_rules).where(F.col("category").isin(*risky)).select("domain", "category")
+    hit = F.col("category").isNotNull()
+    return (
+        asked.join(listed, "domain", "left")
+        .groupBy("client")
+        .agg(
+            F.sum("n").alias("queries"),
+            F.sum(F.when(hit, F.col("n"))).alias("risky_queries"),
+            F.count("category").alias("risky_domains"),
+            F.min(F.when(hit, F.col("first"))).alias("first_seen"),
+            F.max(F.when(hit, F.col("last"))).alias("last_seen"),
+        )
+        .where(F.col("risky_queries") > 0)
+    )

@@ -7,7 +7,7 @@ events, so every analytic here starts from :func:`dedup_events`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.jsontext import (
@@ -254,12 +254,12 @@ def categorize_events(events: DataFrame) -> DataFrame:
     )
 
 
-def normalize_logins(events: DataFrame) -> DataFrame:
-    """Lower-cased login with a trailing ``[bot]`` (any case) split off into ``is_bot``."""
+def normalize_logins(events: DataFrame, *keep: str) -> DataFrame:
+    """Lower-cased login with a trailing ``[bot]`` (any case) split off into ``is_bot``; ``keep`` names further columns."""
     user = F.col("user")
     is_bot = F.lower(user).endswith("[bot]")
     login = F.lower(F.when(is_bot, F.expr("substring(user, 1, char_length(user) - 5)")).otherwise(user))
-    return events.select("event_id", "user", login.alias("login"), is_bot.alias("is_bot"))
+    return events.select("event_id", "user", login.alias("login"), is_bot.alias("is_bot"), *keep)
 
 
 def watchlist_events(events: DataFrame, repos: DataFrame) -> DataFrame:
@@ -394,3 +394,37 @@ def commits_citing_papers(events: DataFrame, paper_ids: DataFrame, n: int = 1000
         "paper_id",
         F.coalesce("known", F.lit(False)).alias("known"),
     )
+
+
+def related_repositories(events: DataFrame, n: int = 10) -> DataFrame:
+    """For every repository, the ``n`` others that share the largest part of its users.
+
+    Similarity is the number of shared users over the number of users of either
+    repository; bots don't count.  Users are joined with themselves on the login,
+    so the work grows with the square of the repositories one user is active in,
+    not with the number of events; users of a single repository are left out of it.
+    """
+    people = normalize_logins(events.where(F.col("repository").isNotNull() & F.col("user").isNotNull()), "repository")
+    active = people.where(~F.col("is_bot")).select("repository", "login").distinct()
+    sizes = active.groupBy("repository").agg(F.count(F.lit(1)).alias("users"))
+    several = active.groupBy("login").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("login")
+    linking = active.join(several, "login", "left_semi")
+    shared = (
+        linking.join(linking.withColumnRenamed("repository", "related"), "login")
+        .where(F.col("repository") < F.col("related"))
+        .groupBy("repository", "related")
+        .agg(F.count(F.lit(1)).alias("shared_users"))
+    )
+    union = F.col("users") + F.col("related_users") - F.col("shared_users")
+    scored = (
+        shared.join(sizes, "repository")
+        .join(sizes.select(F.col("repository").alias("related"), F.col("users").alias("related_users")), "related")
+        .select("repository", "related", "shared_users", (F.col("shared_users") / union).alias("similarity"))
+    )
+    both = scored.unionByName(
+        scored.select(F.col("related").alias("repository"), F.col("repository").alias("related"), "shared_users", "similarity")
+    )
+    best = Window.partitionBy("repository").orderBy(F.desc("similarity"), "related")
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "repository", "rank", "related", "shared_users", "similarity"
+    )

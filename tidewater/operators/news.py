@@ -8,6 +8,10 @@ several polls and in two categories, so analytics start from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,37 +314,88 @@ def article_categories(articles: DataFrame, topic_terms: DataFrame) -> DataFrame
     )
 
 
-def adapt_source(articles: DataFrame, mapping: dict[str, str], category: str | None = None) -> DataFrame:
-    """Map another provider's flat article rows onto the normalized news columns.
-
-    ``mapping`` names, for each of ``title, content, source, author, url,
-    published_at, category, language, fetched_at, page_id``, the provider's
-    column (missing entries become NULL).  The same id, author default, strict
-    time parsing and date parts as the main feed apply, so the rows combine with
-    it and deduplicate against it by ``article_id``.
+# Field names of the other providers' article records.
+PROVIDER_FIELDS = {
+    "bulletin": {
+        "title": "headline",
+        "content": "body",
+        "source": "outlet",
+        "author": "byline",
+        "category": "section",
+        "url": "link",
+        "published_at": "published",
+    },
+    "gazette": {
+        "title": "name",
+        "content": "text",
+        "source": "publisher",
+        "author": "creators",
+        "category": "desk",
+        "url": "permalink",
+        "published_at": "issued",
+    },
+}
+LAST_SECOND = 253402300799  # the end of year 9999
+
+
+def _publish_text(v: Column, path: str) -> Column:
+    """Publish time as the main feed writes it; whole numbers are seconds since 1970."""
+    seconds = F.when(kind(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+    moment = F.timestamp_seconds(F.when(seconds.between(0, LAST_SECOND), seconds))
+    return F.when(seconds.isNotNull(), F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(text_at(v, path))
+
+
+def stage_partner_articles(deliveries: DataFrame) -> DataFrame:
+    """Other providers' deliveries as news records, each with the reason it is rejected (NULL if valid).
+
+    Id, author default and time rules are those of the main feed, so an article
+    that both deliver gets one id.  A list of authors is joined with commas.
+    Records of a provider without listed field names are ``unknown_provider``.
     """
+    v = F.col("_v")
+
+    def field(name: str, read: Callable[[Column, str], Column]) -> Column:
+        found = F.lit(None)
+        for provider, names in PROVIDER_FIELDS.items():
+            found = F.when(F.col("provider") == provider, read(v, f"$.{names[name]}")).otherwise(found)
+        return found
+
+    def author(v: Column, path: str) -> Column:
+        names = F.array_join(F.try_variant_get(v, path, "array<string>"), ", ")
+        return F.when(kind(v, path).startswith("ARRAY"), names).otherwise(text_at(v, path))
+
+    required = [name for name in PROVIDER_FIELDS["bulletin"] if name != "category"]
+    missing = reduce(or_, [~F.coalesce(field(name, key_present), F.lit(False)) for name in required])
+    rows = deliveries.withColumn("_v", F.try_parse_json("record")).withColumn("_published", field("published_at", _publish_text))
+    by, ts = field("author", author), strict_utc_timestamp(F.col("_published"))
+    reason = (
+        F.when(~F.coalesce(F.col("provider").isin(*PROVIDER_FIELDS), F.lit(False)), F.lit("unknown_provider"))
+        .when(~is_object(v, "$"), F.lit("malformed"))
+        .when(missing, F.lit("missing_field"))
+        .when(ts.isNull(), F.lit("bad_timestamp"))
+    )
+    return rows.select(
+        "item_id",
+        "provider",
+        "record",
+        reason.alias("reason"),
+        F.col("item_id").alias("page_id"),
+        F.col("received_at").alias("fetched_at"),
+        article_id(field("url", text_at), F.col("_published")).alias("article_id"),
+        field("title", text_at).alias("title"),
+        field("content", text_at).alias("content"),
+        field("source", text_at).alias("source"),
+        F.when(by.isNull() | (by == ""), F.lit("Unknown")).otherwise(by).alias("author"),
+        field("category", text_at).alias("category"),
+        F.lit(None).cast("string").alias("language"),
+        field("url", text_at).alias("url"),
+        ts.alias("timestamp"),
+    )
 
-    def col(name: str) -> Column:
-        src = mapping.get(name)
-        return F.col(src) if src else F.lit(None)
 
-    published = col("published_at").cast("string")
-    ts = strict_utc_timestamp(published)
-    author = col("author").cast("string")
-    rows = articles.select(
-        col("page_id").cast("long").alias("page_id"),
-        col("fetched_at").cast("timestamp").alias("fetched_at"),
-        article_id(col("url").cast("string"), published).alias("article_id"),
-        col("title").cast("string").alias("title"),
-        col("content").cast("string").alias("content"),
-        col("source").cast("string").alias("source"),
-        F.when(author.isNull() | (author == ""), F.lit("Unknown")).otherwise(author).alias("author"),
-        (F.lit(category) if category else col("category")).cast("string").alias("category"),
-        col("language").cast("string").alias("language"),
-        col("url").cast("string").alias("url"),
-        ts.alias("timestamp"),
-    ).where(F.col("timestamp").isNotNull())
-    return rows.select(*rows.columns, *date_parts(F.col("timestamp")))
+def partner_quarantine(deliveries: DataFrame) -> DataFrame:
+    """Other providers' deliveries that aren't valid articles, with the first reason."""
+    return stage_partner_articles(deliveries).where(F.col("reason").isNotNull()).select("item_id", "provider", "reason", "record")
 
 
 def combine_sources(main: DataFrame, *others: DataFrame) -> DataFrame:

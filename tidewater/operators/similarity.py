@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import word_tokens
+from tidewater.operators.graph import component_stars
 
 
 def shingle_hashes(text: Column, size: int = 5) -> Column:
@@ -34,14 +35,16 @@ def minhash(hashes: Column, count: int) -> Column:
     )
 
 
-def near_duplicates(
+def similar_sets(
     docs: DataFrame,
     bands: int = 16,
     rows: int = 4,
     threshold: float = 0.7,
     shingle: int = 5,
-) -> DataFrame:
-    """Pairs ``(article_a < article_b, similarity)`` of ``docs(doc_id, text)`` with Jaccard >= threshold.
+) -> tuple[DataFrame, DataFrame]:
+    """The shingle set of every document, and the pairs of different sets with Jaccard >= threshold.
+
+    Returns ``(set_key, doc_id)`` and ``(ka, kb, similarity)`` with two set keys.
 
     With 16 bands of 4 rows, a pair with similarity 0.9 is a candidate with
     probability above 0.999; candidates are verified exactly.
@@ -73,6 +76,18 @@ def near_duplicates(
     verified = cand.join(sets_a, "a").join(sets_b, "b").select("ka", "kb", jac.alias("similarity")).where(
         F.col("similarity") >= threshold
     )
+    return members, verified
+
+
+def near_duplicates(
+    docs: DataFrame,
+    bands: int = 16,
+    rows: int = 4,
+    threshold: float = 0.7,
+    shingle: int = 5,
+) -> DataFrame:
+    """Pairs ``(article_a < article_b, similarity)`` of ``docs(doc_id, text)`` with Jaccard >= threshold."""
+    members, verified = similar_sets(docs, bands, rows, threshold, shingle)
     # Expand representative pairs to their members, and add pairs inside identical sets.
     ma = members.select(F.col("set_key").alias("ka"), F.col("doc_id").alias("da"))
     mb = members.select(F.col("set_key").alias("kb"), F.col("doc_id").alias("db"))
@@ -86,3 +101,24 @@ def near_duplicates(
         .select(F.col("m1.doc_id").alias("article_a"), F.col("m2.doc_id").alias("article_b"), F.lit(1.0).alias("similarity"))
     )
     return across.unionByName(within)
+
+
+def stories(articles: DataFrame) -> DataFrame:
+    """Groups of near-identical articles with the delay of each behind the group's first.
+
+    ``articles`` has article_id, source, timestamp and content.  Articles with
+    equal shingles hang on one of them instead of forming pairs, so a widely
+    copied story costs a row per copy.
+    """
+    docs = articles.where(F.col("content").isNotNull()).select(F.col("article_id").alias("doc_id"), F.col("content").alias("text"))
+    members, verified = similar_sets(docs)
+    links = verified.select("ka", "kb")
+    stars = component_stars(links)
+    group = F.coalesce("component", "set_key").alias("story")
+    grouped = members.join(stars, F.col("set_key") == F.col("node"), "left").select(F.col("doc_id").alias("article_id"), group)
+    placed = grouped.join(articles.select("article_id", "source", "timestamp"), "article_id")
+    first = placed.groupBy("story").agg(F.min(F.struct("timestamp", "article_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+    lag = F.unix_seconds("timestamp") - F.unix_seconds("first.timestamp")
+    return placed.join(first.where(F.col("n") > 1), "story").select(
+        F.col("first.article_id").alias("story_id"), "article_id", "source", "timestamp", lag.alias("lag_seconds")
+    )

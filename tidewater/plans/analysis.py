@@ -11,7 +11,7 @@ from tidewater.operators import graph, models, similarity
 from tidewater.plans.arxiv import stored_papers
 from tidewater.plans.dns import decoded
 from tidewater.plans.news import deduplicated_articles
-from tidewater.session import shared_dir
+from tidewater.session import shared_dir, stored
 
 
 def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +40,7 @@ def dns_anomaly_model(spark: SparkSession, root: str, train_until: str = "2024-0
     responses = msgs.where(F.col("is_response") & F.col("domain").isNotNull())
     features = models.dns_hourly_features(queries, responses)
     return models.dns_anomaly_scores(features, train_until)
+
+
+def syndicated_stories(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.stories(stored(deduplicated_articles(spark, root).select("article_id", "source", "timestamp", "content"), "articles"))

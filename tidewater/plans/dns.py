@@ -82,3 +82,7 @@ def dns_hourly_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def dns_nxdomain_clients(spark: SparkSession, root: str) -> DataFrame:
     return dns.nxdomain_clients(decoded(spark, root))
+
+
+def risky_domain_clients(spark: SparkSession, root: str) -> DataFrame:
+    return dns.risky_clients(decoded(spark, root), read_table(spark, root, "domain_rules"))

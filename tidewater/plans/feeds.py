@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import arxiv, dns, github, news
-from tidewater.plans.ingest import FEEDS, run_feed_ingest
+from tidewater.operators.github import earliest_copy
+from tidewater.plans.ingest import FEEDS, load_paper_export, read_cold, run_feed_ingest
 from tidewater.session import ensure_utc, shared_dir
 from tidewater.sources.landed import read_table
 
@@ -41,6 +42,14 @@ def dns_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return feed_ingest(spark, root, "dns")
 
 
+def paper_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the bulk export of older papers beside the papers the feed has stored."""
+    out = shared_dir(spark, "paper-history")
+    feed_ingest(spark, root, "arxiv", out_dir=out)
+    load_paper_export(spark, read_table(spark, root, "paper_export"), out)
+    return read_cold(spark, out, FEEDS["arxiv"])
+
+
 def stored_records(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """The rows a fresh ingest of ``feed`` stores, computed without writing them."""
     ensure_utc(spark)
@@ -54,10 +63,20 @@ def stored_records(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return dns.stored_records(dns.decode_messages(landed))
 
 
+def stored_times(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Key and time of the rows a fresh ingest stores; no text is shuffled to find repeats."""
+    spec = FEEDS[feed]
+    if spec.unique_key:
+        return stored_records(spark, root, feed).select(spec.key, "timestamp")
+    ensure_utc(spark)
+    valid = spec.accept(spec.stage(read_table(spark, root, LANDED[feed])))
+    return earliest_copy(valid.select(spec.key, *spec.order, "timestamp"), spec.key, spec.order).select(spec.key, "timestamp")
+
+
 def feed_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Stored records per feed and UTC event day across the four feeds."""
     parts = [
-        stored_records(spark, root, feed).select(F.lit(feed).alias("feed"), F.to_date("timestamp").alias("day"))
+        stored_times(spark, root, feed).select(F.lit(feed).alias("feed"), F.to_date("timestamp").alias("day"))
         for feed in ("github", "news", "arxiv", "dns")
     ]
     union = parts[0]

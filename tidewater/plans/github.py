@@ -16,8 +16,10 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "gh_pages")
 
 
-def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
-    return gh.events_from_pages(_pages(spark, root))
+def deduplicated_events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per event; with ``columns``, only these are shuffled beside the key and the receipt."""
+    events = gh.normalize_events(_pages(spark, root))
+    return gh.dedup_events(events.select("event_id", "fetched_at", "page_id", *columns) if columns else events)
 
 
 def unwrap_github_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -43,15 +45,17 @@ def github_event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repo_event_facets(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return gh.repo_event_facets(deduplicated_events(spark, root), as_of=as_of)
+    return gh.repo_event_facets(
+        deduplicated_events(spark, root, "timestamp", "repository", "event_type", "user"), as_of=as_of
+    )
 
 
 def event_categories(spark: SparkSession, root: str) -> DataFrame:
-    return gh.categorize_events(deduplicated_events(spark, root))
+    return gh.categorize_events(deduplicated_events(spark, root, "event_type"))
 
 
 def normalize_logins(spark: SparkSession, root: str) -> DataFrame:
-    return gh.normalize_logins(deduplicated_events(spark, root))
+    return gh.normalize_logins(deduplicated_events(spark, root, "user"))
 
 
 def watchlist_events(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,9 @@ def watchlist_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repository_metadata_join(spark: SparkSession, root: str) -> DataFrame:
-    return gh.add_repository_metadata(deduplicated_events(spark, root), read_table(spark, root, "repos"))
+    return gh.add_repository_metadata(
+        deduplicated_events(spark, root, "event_type", "repository", "user", "timestamp"), read_table(spark, root, "repos")
+    )
 
 
 def language_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +77,11 @@ def daily_commit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return gh.approx_daily_active_users(deduplicated_events(spark, root))
+    return gh.approx_daily_active_users(deduplicated_events(spark, root, "repository", "timestamp", "user"))
 
 
 def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return gh.user_activity_sessions(deduplicated_events(spark, root))
+    return gh.user_activity_sessions(deduplicated_events(spark, root, "user", "timestamp", "repository"))
 
 
 def commits_citing_papers(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
@@ -83,3 +89,7 @@ def commits_citing_papers(spark: SparkSession, root: str, n: int = 1000) -> Data
 
     papers = arxiv.stored_papers(spark, root)
     return gh.commits_citing_papers(deduplicated_events(spark, root), papers, n=n)
+
+
+def related_repositories(spark: SparkSession, root: str) -> DataFrame:
+    return gh.related_repositories(deduplicated_events(spark, root, "repository", "user"))

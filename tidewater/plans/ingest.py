@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,3 +358,22 @@ def run_feed_ingest(
     bid = batch_id if batch_id is not None else claim_batch(spark, out_dir, spec, f"run-{uuid.uuid4()}", 0)
     ingest_batch(spark, landed, out_dir, spec, bid, as_of=as_of, steps=steps)
     return read_cold(spark, out_dir, spec)
+
+
+PAPER_EXPORT = replace(
+    ARXIV,
+    order=["version", "record_id"],
+    stage=arxiv.stage_export,
+    accept=arxiv.accepted_export,
+    reject=arxiv.rejected_export,
+)
+
+
+def load_paper_export(spark: SparkSession, export: DataFrame, out_dir: str) -> None:
+    """Add a bulk paper export to the paper feed's tables.
+
+    Papers that are stored already stay as they are, so loading an export again
+    adds nothing; incomplete rows go to quarantine.
+    """
+    batch = claim_batch(spark, out_dir, PAPER_EXPORT, f"export-{uuid.uuid4()}", 0)
+    ingest_batch(spark, export, out_dir, PAPER_EXPORT, batch)

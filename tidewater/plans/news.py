@@ -62,3 +62,14 @@ def article_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def article_categories(spark: SparkSession, root: str) -> DataFrame:
     return news.article_categories(deduplicated_articles(spark, root), read_table(spark, root, "topic_terms"))
+
+
+def news_source_adapter(spark: SparkSession, root: str) -> DataFrame:
+    """Articles of the main feed and of the other providers, one row per article."""
+    partners = news.stage_partner_articles(read_table(spark, root, "partner_articles"))
+    return news.combine_sources(news.normalize_articles(_pages(spark, root)), news.accepted(partners))
+
+
+def partner_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    return news.partner_quarantine(read_table(spark, root, "partner_articles"))

@@ -37,6 +37,28 @@ METRIC_SAMPLES = T.StructType(
     ]
 )
 
+PARTNER_ARTICLES = T.StructType(
+    [
+        T.StructField("item_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("provider", T.StringType()),
+        T.StructField("record", T.StringType()),
+    ]
+)
+
+PAPER_EXPORT = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("paper_id", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("abstract", T.StringType()),
+        T.StructField("authors", T.ArrayType(T.StringType())),
+        T.StructField("categories", T.StringType()),
+        T.StructField("submitted_at", T.TimestampType()),
+    ]
+)
+
 REPOS = T.StructType(
     [
         T.StructField("repository", T.StringType()),
@@ -93,6 +115,8 @@ TABLES = {
     "arxiv_pages": LANDED_PAGES,
     "dns_captures": DNS_CAPTURES,
     "metric_samples": METRIC_SAMPLES,
+    "partner_articles": PARTNER_ARTICLES,
+    "paper_export": PAPER_EXPORT,
     "repos": REPOS,
     "domain_rules": DOMAIN_RULES,
     "ip_ranges": IP_RANGES,
