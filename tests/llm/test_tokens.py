@@ -34,6 +34,7 @@ def crc(ids):
 def test_parts_encode_like_whole_texts(name):
     rng = random.Random(3)
     texts = ODD + ["".join(rng.choice(" \n\t'aeB.1²́s") for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    texts += ["".join(rng.choice("aZéÉßİıſΣςσяЖԯ԰ա語ªŉ K\u0301") for _ in range(rng.randint(1, 9))) for _ in range(3000)]
     encoder = Encoder.open(path(name))
     got = [np.frombuffer(ids, encoder.dtype).tolist() + [1] for ids in encoder.encode(texts)]
     assert got == [whole(name, t) for t in texts]

@@ -3,8 +3,8 @@
 Both byte-level vocabularies used here cut a text at white space before any
 merge is applied, so the ids of a text are the ids of its blank-separated parts
 one after another.  A worker keeps the ids of the parts it has met; only new
-parts go through the library.  Tests compare the result with encoding the text
-in one piece.
+parts go through the library, and those that are one word go straight to its merge
+step.  Tests compare the result with encoding the text in one piece.
 """
 
 from __future__ import annotations
@@ -24,6 +24,24 @@ LONGEST_PART = 64  # longer parts are rarely met again and aren't remembered
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 # Digits and marks after a word have ids of their own.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-@\[-`{-~]+)")
+# Letters that every Unicode version in use agrees on: Latin, Greek and Cyrillic.
+LAST_LETTER = "\u052f"
+
+
+def byte_letters() -> str:
+    """The letter that stands for each byte value in byte-level vocabularies.
+
+    Printable characters of Latin-1 stand for themselves, the others are numbered from U+0100 on.
+    """
+    letters, next_free = [], 256
+    for value in range(256):
+        plain = 33 <= value <= 126 or (value >= 161 and value != 173)
+        letters.append(chr(value if plain else next_free))
+        next_free += not plain
+    return "".join(letters)
+
+
+BYTE_LETTERS = byte_letters()
 
 
 class UnsafeCut(Exception):
@@ -50,6 +68,8 @@ class Memo(dict[str, bytes]):
 
     def _find(self, part: str) -> bytes:
         encoder = self.encoder
+        if part.isalpha():
+            return encoder.word(self.lead, part)
         if not encoder.drops_space and _edged(part):
             raise UnsafeCut
         if "\n" in part:
@@ -73,6 +93,7 @@ class Encoder:
             content = file.read()
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
         # White space has no ids where a normaliser collapses it and the word pattern skips it.
         self.drops_space = json.loads(content)["normalizer"] is not None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -93,6 +114,18 @@ class Encoder:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
+    def word(self, lead: str, word: str) -> bytes:
+        """Ids of ``lead`` and a word of letters only, which no step before the merges cuts."""
+        if word.isascii():  # normalisers do no more than lower-case these letters
+            letters = (lead and BYTE_LETTERS[32]) + (word if self.normalizer is None else word.lower())
+        else:
+            plain = word if self.normalizer is None else self.normalizer.normalize_str(word)
+            if not plain.isalpha() or max(plain) > LAST_LETTER:
+                return self.whole(lead + word)
+            letters = (lead + plain).encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [token.id for token in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
     def _encode(self, text: str) -> bytes:
         parts = iter(text.split(" "))
         try:
