@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.dnswire import Malformed, decode
+from tidewater.functions.sketches import distinct_estimate
 from tidewater.functions.times import date_parts
 from tidewater.schemas import DNS_ANSWER, DNS_QUESTION
 
@@ -378,10 +379,10 @@ def _queries(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_domain_clients(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Queries and an HyperLogLog++ estimate of distinct clients per domain and UTC day."""
+def approx_domain_clients(messages: DataFrame) -> DataFrame:
+    """Queries and a HyperLogLog estimate of distinct clients per domain and UTC day."""
     return _queries(messages).groupBy("domain", F.to_date("captured_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("queries"), F.approx_count_distinct("client", rsd).alias("est_clients")
+        F.count(F.lit(1)).alias("queries"), distinct_estimate("client").alias("est_clients")
     )
 
 

@@ -21,6 +21,7 @@ from tidewater.functions.jsontext import (
     text_at,
     whole_document,
 )
+from tidewater.functions.sketches import distinct_estimate
 from tidewater.functions.times import as_of_literal, date_parts, strict_utc_timestamp
 
 RECORD_COLUMNS = [
@@ -316,22 +317,23 @@ def daily_commit_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Events and an HyperLogLog++ estimate of distinct users per repository and day."""
+def approx_daily_active_users(events: DataFrame) -> DataFrame:
+    """Events and a HyperLogLog estimate of distinct users per repository and day."""
     return events.groupBy("repository", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user", rsd).alias("est_users"),
+        distinct_estimate("user").alias("est_users"),
     )
 
 
 def user_activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per-user sessions split by more than ``gap_minutes`` of silence.
 
-    Sessions are an aggregate over ``session_window``, so events are merged
-    into partial sessions before the shuffle on user.  Spark merges a session
+    Sessions are an aggregate over ``session_window``; a session setting merges
+    events into partial sessions before the shuffle on user.  Spark merges a session
     with the next event when that event starts at or before the session's end,
     so an event exactly ``gap_minutes`` after the previous one continues it.
     """
+    events.sparkSession.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
     gap = f"{int(gap_minutes)} minutes"
     return (
         events.where(F.col("user").isNotNull())

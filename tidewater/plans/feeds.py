@@ -7,12 +7,12 @@ table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import arxiv, dns, github, news
 from tidewater.operators.github import earliest_copy
-from tidewater.plans.ingest import FEEDS, load_paper_export, read_cold, run_feed_ingest
+from tidewater.plans.ingest import FEEDS, load_paper_export, read_cold, read_hot, run_feed_ingest
 from tidewater.session import ensure_utc, shared_dir
 from tidewater.sources.landed import read_table
 
@@ -85,26 +85,47 @@ def feed_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return union.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _message(df: DataFrame, topic: str, key: str, ts_format: str) -> DataFrame:
-    cols = [F.date_format("timestamp", ts_format).alias("timestamp") if c == "timestamp" else F.col(c) for c in df.columns]
-    value = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return df.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("record_id"), value.alias("value"))
+ZONED = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+TIME_FORMATS = {"github": ZONED, "news": ZONED, "arxiv": ZONED, "dns": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def message_text(df: DataFrame, feed: str) -> Column:
+    """A record as the JSON text of its topic message, with null fields."""
+    time = F.date_format("timestamp", TIME_FORMATS[feed]).alias("timestamp")
+    return F.to_json(F.struct(*[time if c == "timestamp" else F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
 def feed_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every stored record of the four feeds as an unkeyed UTF-8 JSON message for its topic."""
     out = None
-    for feed, key, fmt in (
-        ("github", "event_id", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        ("news", "article_id", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        ("arxiv", "id", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        ("dns", "query_id", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-    ):
-        msgs = _message(stored_records(spark, root, feed), FEEDS[feed].topic, key, fmt)
+    for feed, key in (("github", "event_id"), ("news", "article_id"), ("arxiv", "id"), ("dns", "query_id")):
+        rows = stored_records(spark, root, feed)
+        msgs = rows.select(
+            F.lit(FEEDS[feed].topic).alias("topic"), F.col(key).cast("string").alias("record_id"), message_text(rows, feed).alias("value")
+        )
         out = msgs if out is None else out.unionByName(msgs)
     return out
 
 
+def records_in_tiers(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Every record in the historical tables of all feeds, and whether the recent table holds it too."""
+    out = None
+    for feed, spec in FEEDS.items():
+        cold = read_cold(spark, tables, spec)
+        recent = read_hot(spark, tables, spec, as_of).select(F.col(spec.key).alias("_recent"))
+        rows = cold.select(
+            F.lit(spec.topic).alias("topic"),
+            F.col(spec.key).alias("_key"),
+            F.col(spec.key).cast("string").alias("record_id"),
+            "timestamp",
+            message_text(cold, feed).alias("record"),
+        )
+        rows = rows.join(recent, F.col("_key") == F.col("_recent"), "left")
+        rows = rows.withColumn("in_hot", F.col("_recent").isNotNull()).drop("_key", "_recent")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _audit_rows(spark: SparkSession, root: str, feed: str) -> tuple[DataFrame, DataFrame]:
     """(pages per day, per-item rows with day, reason and kept flag) for one feed."""
     landed = read_table(spark, root, LANDED[feed])

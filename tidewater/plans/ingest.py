@@ -31,13 +31,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidewater import schemas
-from tidewater.functions.times import as_of_literal
+from tidewater.functions.times import as_of_literal, date_parts
 from tidewater.operators import arxiv, dns, github, news
 from tidewater.operators.github import earliest_copy
 from tidewater.plans.tiers import hot_window
 
 BATCH = "_batch_id"
-QUARANTINE_PLACE = ("page_id", "position", "entry_index", "capture_id")
+QUARANTINE_PLACE = ("page_id", "position", "entry_index", "capture_id", "message")
 BATCH_LOG = T.StructType(
     [T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType()), T.StructField(BATCH, T.LongType())]
 )
@@ -63,6 +63,7 @@ class FeedSpec:
     dated_key: bool = True
     stage: Callable[[DataFrame], DataFrame] | None = None
     unique_key: bool = False
+    quarantine: str = "quarantine"
 
     @property
     def record_columns(self) -> list[str]:
@@ -166,7 +167,7 @@ FEEDS = {spec.name: spec for spec in (GITHUB, NEWS, ARXIV, DNS)}
 
 def table_paths(out_dir: str, spec: FeedSpec) -> dict[str, str]:
     base = f"{out_dir.rstrip('/')}/{spec.name}"
-    return {"cold": f"{base}/cold", "hot": f"{base}/hot", "quarantine": f"{base}/quarantine", "batches": f"{base}/batches"}
+    return {"cold": f"{base}/cold", "hot": f"{base}/hot", "quarantine": f"{base}/{spec.quarantine}", "batches": f"{base}/batches"}
 
 
 def _hot_schema(spec: FeedSpec) -> T.StructType:
@@ -377,3 +378,50 @@ def load_paper_export(spark: SparkSession, export: DataFrame, out_dir: str) -> N
     """
     batch = claim_batch(spark, out_dir, PAPER_EXPORT, f"export-{uuid.uuid4()}", 0)
     ingest_batch(spark, export, out_dir, PAPER_EXPORT, batch)
+
+
+MESSAGE_QUARANTINE = T.StructType([T.StructField("message", T.StringType()), T.StructField("reason", T.StringType())])
+
+
+def of_messages(spec: FeedSpec) -> FeedSpec:
+    """``spec`` for input with one record a row, as the JSON text of a topic message in ``value``.
+
+    A message is stored in the same tables as a landed record.  Messages without
+    a valid object, key or time are kept beside the quarantine of landed pages.
+    """
+    text_time = [T.StructField(f.name, T.StringType()) if f.name == "timestamp" else f for f in spec.record]
+    schema = T.StructType([*text_time, T.StructField("_malformed", T.StringType())])
+
+    def parse(messages: DataFrame) -> DataFrame:
+        parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_malformed"})
+        rows = messages.select(F.col("value").alias("message"), parsed.alias("_r")).select("message", "_r.*")
+        rows = rows.withColumn("timestamp", F.col("timestamp").try_cast("timestamp"))
+        year, month, day = date_parts(F.col("timestamp"))
+        reason = (
+            F.when(F.col("_malformed").isNotNull() | F.col("message").isNull(), "malformed")
+            .when(F.col(spec.key).isNull(), "missing_field")
+            .when(F.col("timestamp").isNull(), "bad_timestamp")
+        )
+        return rows.withColumns({"year": year, "month": month, "day": day, "reason": reason})
+
+    def accept(parsed: DataFrame) -> DataFrame:
+        valid = parsed.where(F.col("reason").isNull())
+        return valid.select(*spec.record_columns, F.xxhash64("message").alias("_order"))
+
+    def reject(parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("reason").isNotNull()).select("message", "reason").distinct()
+
+    return replace(
+        spec,
+        order=["_order"],
+        stage=parse,
+        accept=accept,
+        reject=reject,
+        hot_extra=[],
+        unique_key=False,
+        quarantine="rejected_messages",
+        quarantine_schema=MESSAGE_QUARANTINE,
+    )
+
+
+MESSAGES = {name: of_messages(spec) for name, spec in FEEDS.items()}
