@@ -100,6 +100,19 @@ def test_repeated_passages(spark):
     assert repeats.repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_passages_pasted_inside_sentences(spark):
+    """The passage starts and ends in the middle of sentences, of which none, one or several are whole."""
+    rows, want = [], {}
+    for k, sizes in enumerate([(60,), (13, 12), (20, 20), (12, 14, 12), (20, 10, 9, 21), (12, 12)]):
+        passage = ". ".join(words(n) for n in sizes)
+        before, after = f"{words(30)} Straße eins{k}", f"zwei{k} {words(30)}"
+        rows += [(2 * k, f"{words(40)} drei{k} {passage} vier{k} {words(40)}"), (2 * k + 1, f"{before} {passage.title()} {after}")]
+        if sum(sizes) >= repeats.MIN_WORDS:
+            want[2 * k + 1] = (len(before), len(before) + 1 + len(passage), sum(sizes), 2 * k)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.start, r.end, r.words, r.kept_doc_id) for r in repeats.repeated_spans(docs).collect()} == want
+
+
 def test_sketch_estimates_containment(spark):
     long = words(4000)
     part = long[5000:9000]
