@@ -20,9 +20,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without any text in a language: null, empty, or no letter at all.
 
     The language is predicted for every document and replaces a missing label.
+    Without any labels to learn from, they stay missing.
     """
     bound_python_batches(spark)
-    found = docs.withColumn("_found", languages.language_of(F.col("text"), languages.train(docs)))
+    network = languages.train(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", languages.language_of(F.col("text"), network))
     known = found.where(F.col("_found.lang") != languages.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 

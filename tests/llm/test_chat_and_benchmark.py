@@ -91,6 +91,13 @@ def test_match_offsets_and_odd_rows(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "Clean prose.", None), (2, "12 34", None), (3, None, None), (4, "", None), (None, "Été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {rows[0], rows[4]}
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
