@@ -62,3 +62,11 @@ def test_licence_notices(spark, data_dir):
     assert found.select("doc_id").distinct().exceptAll(lines.select("doc_id").distinct()).count() == 0
     assert found.where("family != 'unknown'").count() >= 0.95 * lines.count()
     assert licences.licence_notices(built.limit(0), classifier).count() == 0
+    # Notices of families without an entry.
+    others = [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    ]
+    unnamed = licences.licence_notices(spark.createDataFrame(list(enumerate(others)), "doc_id long, text string"), classifier)
+    assert sorted((r.doc_id, r.family) for r in unnamed.collect()) == [(k, "unknown") for k in range(len(others))]

@@ -6,8 +6,8 @@ trained on windows cut from the notices below and on ordinary paragraphs from a
 bounded sample of the corpus; an L1 penalty leaves few pairs with a weight.
 Probabilities are calibrated by a temperature fitted on held-out examples, and a
 family is named only above ``SURE``; the best template of that family must then
-share enough of its word pairs with the paragraph.  Otherwise the notice is
-reported as ``unknown``, or not at all if it resembles no template.
+share enough of its word pairs with the paragraph.  Every other paragraph that is
+more likely a notice than ordinary text is reported as ``unknown``.
 
 A paragraph without a single weighted pair has the score of an empty one, which is
 ordinary text, so only paragraphs that match the small table of weights go on.
@@ -34,7 +34,6 @@ from tidewater.session import stored
 ORDINARY, UNKNOWN = "none", "unknown"
 SURE = 0.6
 CONFIRMED = 0.5  # share of a template's word pairs found in the paragraph
-RELATED = 0.25  # a paragraph with less than this of every template of its class is no notice
 ORDINARY_DOCS = 500  # documents whose paragraphs stand for ordinary text
 VOCABULARY = 2000  # word pairs of the notices
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
@@ -55,6 +54,18 @@ NOTICES = {
     UNKNOWN: [
         "Licensed under the terms of the agreement between the parties.", "See the license file for the terms of use.", "Copyright the authors. All rights reserved.",
         "This material is proprietary and may not be copied without permission.", "Released under a custom license.", "This work is licensed for personal use only.",
+        # The wording of further licences, by which notices of families without an entry are told from ordinary text.
+        "This software is provided as is, without any express or implied warranty.", "In no event will the authors be held liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+        "Permission to use, copy, modify and distribute this software and its documentation for any purpose and without fee is hereby granted, provided that the above copyright notice appears in all copies.",
+        "Distributed under the Boost Software License, Version 1.0.", "The database is made available under the Open Database License.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License.",
+        "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+        "You may distribute this software under the terms of the Artistic License.", "Use of this software is subject to the terms of the licence agreement.",
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+        "This work has been released into the public domain by its author.", "This is free software released into the public domain.", "Licensed under the Microsoft Public License.",
+        "This software may be used, copied and distributed for non-commercial purposes only.", "Reproduction is authorised provided the source is acknowledged.",
+        "No part of this publication may be reproduced or transmitted without the prior written permission of the publisher.",
     ],
 }
 
@@ -78,21 +89,21 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(family, pairs)``: cut notices, ordinary paragraphs of a bounded sample of documents, and empty ones."""
+    """``(family, source, pairs)``: cut notices, ordinary paragraphs of a bounded sample of documents, and empty ones."""
     spark = docs.sparkSession
     terms = lambda text: F.transform(_pairs(text), lambda p: F.concat_ws(" ", p["a"], p["b"]))
-    whole = notices(spark).select("family", terms(F.col("text")).alias("all"))
+    whole = notices(spark).select("family", F.col("text").alias("source"), terms(F.col("text")).alias("all"))
     n = F.size("all")
-    cuts = whole.select("family", "all", F.explode(F.sequence(F.lit(1), F.ceil(n * 0.4).cast("int"))).alias("start")).select(
-        "family", "all", "start", F.explode(F.sequence(F.ceil(n * 0.6).cast("int"), n)).alias("length")
+    cuts = whole.select("family", "source", "all", F.explode(F.sequence(F.lit(1), F.ceil(n * 0.4).cast("int"))).alias("start")).select(
+        "family", "source", "all", "start", F.explode(F.sequence(F.ceil(n * 0.6).cast("int"), n)).alias("length")
     )
-    cut = cuts.select("family", F.slice("all", F.col("start"), F.col("length")).alias("pairs"))
+    cut = cuts.select("family", "source", F.slice("all", F.col("start"), F.col("length")).alias("pairs"))
     # A draw by hash against the number of documents, so that no task has to gather candidates from all others.
     draw = F.pmod(F.xxhash64(id_col, text_col), F.lit(max(1, docs.count()))) < ORDINARY_DOCS
     some = docs.where(F.col(text_col).isNotNull() & draw).select(F.col(text_col).alias("text")).limit(2 * ORDINARY_DOCS)
     lines = some.select(F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(LICENCE_CUE))
-    ordinary = lines.select(F.lit(ORDINARY).alias("family"), terms(F.col("line")).alias("pairs"))
-    empty = spark.range(ORDINARY_DOCS).select(F.lit(ORDINARY).alias("family"), F.array().cast("array<string>").alias("pairs"))
+    ordinary = lines.select(F.lit(ORDINARY).alias("family"), F.lit("").alias("source"), terms(F.col("line")).alias("pairs"))
+    empty = spark.range(ORDINARY_DOCS).select(F.lit(ORDINARY).alias("family"), F.lit("").alias("source"), F.array().cast("array<string>").alias("pairs"))
     return cut.unionByName(ordinary).unionByName(empty)
 
 
@@ -111,10 +122,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Cl
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     rows = stored(examples(docs, id_col, text_col).withColumn("label", label).withColumn("held_out", F.pmod(F.xxhash64("family", "pairs"), F.lit(4)) == 0), "licence-examples")
     vocabulary = CountVectorizer(inputCol="pairs", outputCol="features", binary=True, vocabSize=VOCABULARY).fit(rows.where(F.col("family") != ORDINARY))
-    # Classes weigh the same however many examples they have, ordinary text ten times as much.
+    # Notices weigh the same however many cuts they have, ordinary text ten times as much.
     share = F.when(F.first("family") == ORDINARY, 10_000).otherwise(1000)
-    counts = F.broadcast(rows.groupBy("label").agg((share / F.count(F.lit(1))).alias("weight")))
-    ready = vocabulary.transform(rows.join(counts, "label"))
+    counts = F.broadcast(rows.groupBy("label", "source").agg((share / F.count(F.lit(1))).alias("weight")))
+    ready = vocabulary.transform(rows.join(counts, ["label", "source"]))
     learner = LogisticRegression(family="multinomial", weightCol="weight", elasticNetParam=1.0, regParam=0.0005, maxIter=80, standardization=False)
     model = learner.fit(ready.where(~F.col("held_out")))
     # The temperature that makes held-out notices most likely.
@@ -168,7 +179,6 @@ def licence_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_
         found.distinct()
         .join(by_class, "class")
         .withColumn("template_share", share)
-        .where(F.col("template_share") >= RELATED)
         .select(
             "doc_id",
             "start",
