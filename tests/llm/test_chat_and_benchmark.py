@@ -86,7 +86,7 @@ def test_match_offsets_and_odd_rows(spark):
     got = {r.doc_id: (r.start, r.end) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
     wide = item.replace(" ", "  ")
     assert got == {1: (8, 8 + len(wide)), None: (0, len(item)), 4: (len(long) + 1, len(long) + 1 + len(item))}
-    assert sorted(str(r.doc_id) for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == ["2", "3", "5", "None"]
+    assert sorted(str(r.doc_id) for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == ["2", "3", "5"]
     assert decontaminate.benchmark_matches(docs.limit(0), benchmark).count() == 0
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 

@@ -24,8 +24,9 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Q = 10
@@ -217,7 +218,17 @@ def benchmark_matches(
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; columns unchanged."""
-    found = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs[id_col] == found["_found"], "left_anti")
+
+    def holds(items: Items) -> Column:
+        @F.pandas_udf("boolean")
+        def search(texts: pd.Series) -> pd.Series:
+            return pd.Series([t is not None and bool(items.search(normalised(t)[0])) for t in texts], dtype=bool)
+
+        return search(F.col(text_col))
+
+    # Each row is decided by its own text, so rows without an id go as well.
+    for items in item_blocks(benchmark, item_col, item_text_col):
+        docs = docs.where(~holds(items))
+    return docs
