@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 import zlib
@@ -9,21 +10,27 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm import packing, sharding, token_files
 from tidewater.llm.tokens import Encoder
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ODD = ["", " ", " a", "a ", "a  b", "a\n b", "a \nb\tc", "don't we'll  go", "<|endoftext|> hi", "ΑΣ ΟΣ", "e ́a", "\x1c a", "日本 語", "x" * 500]
+ODD = ["", " ", " a", "a ", "a  b", "a\n b", "a \nb\tc", "don't we'll  go", "<|endoftext|> hi", "a<|endoftext|>b  c", "<|startoftext|>", "ΑΣ ΟΣ", "e ́a", "\x1c a", "日本 語", "x" * 500]
 
 
 def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
+def library(name):
+    return Tokenizer.from_file(path(name))
+
+
 def whole(name, text):
     """Ids of a text encoded in one piece, with the end id."""
-    return Encoder.open(path(name)).tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    return library(name).encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def crc(ids):

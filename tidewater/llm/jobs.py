@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, languages, licences, packing, repeats, sharding, simhash, token_files
+from tidewater.llm import bulk_packing, decontaminate, languages, licences, packing, repeats, resampling, sharding, simhash, token_files
 from tidewater.session import bound_python_batches
 
 
@@ -38,6 +38,16 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
 
 
+def fewest_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in as few sequences of 1,024 tokens as possible; only longer documents are cut."""
+    return bulk_packing.pack_documents(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those worded like the benchmark items."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of at least 25 words that an earlier document already has."""
     return repeats.repeated_spans(table(spark, root, "documents"))

@@ -17,7 +17,7 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PARTS = 1_200_000  # parts remembered before a memo starts anew; bounds memory, never changes ids
+MEMO_PARTS = 200_000  # parts remembered before the ones not met since are forgotten; bounds memory, never changes ids
 LONGEST_PART = 64  # longer parts are rarely met again and aren't remembered
 
 # A blank next to other white space or at an end isn't a safe cut where white space has ids of its own.
@@ -53,15 +53,23 @@ def _edged(part: str) -> bool:
 
 
 class Memo(dict[str, bytes]):
-    """Ids of text parts, found when a part is first looked up."""
+    """Ids of text parts, found when a part is first looked up.
+
+    A full memo becomes the older one and a new one is begun; parts met again move
+    to it, so frequent words stay and those met once are forgotten.
+    """
 
     def __init__(self, encoder: Encoder, lead: str) -> None:
         self.encoder, self.lead = encoder, lead
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        ids = self._find(part)
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self._find(part)
         if len(part) <= LONGEST_PART:
             if len(self) >= MEMO_PARTS:
+                self.older = dict(self)
                 self.clear()
             self[part] = ids
         return ids
@@ -83,7 +91,10 @@ class Memo(dict[str, bytes]):
 
 
 class Encoder:
-    """Encodes texts with one vocabulary file; control strings inside a text are ordinary text."""
+    """Encodes texts with one vocabulary file, to the ids the library gives without added special tokens.
+
+    A control string inside a text, such as ``<|endoftext|>``, thus gets its control id.
+    """
 
     _open: dict[str, Encoder] = {}
 
@@ -92,7 +103,7 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             content = file.read()
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
         # White space has no ids where a normaliser collapses it and the word pattern skips it.
         self.drops_space = json.loads(content)["normalizer"] is not None
@@ -127,6 +138,8 @@ class Encoder:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def _encode(self, text: str) -> bytes:
+        if any(control in text for control in self.controls):
+            return self.whole(text)
         parts = iter(text.split(" "))
         try:
             return self.first[next(parts)] + b"".join(map(self.later.__getitem__, parts))
