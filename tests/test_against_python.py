@@ -50,7 +50,7 @@ def test_github_rules(spark, root):
             want_q.add((p["page_id"], None, "malformed"))
             continue
         for i, e in enumerate(items):
-            if not isinstance(e, dict) or ("id" in e and not (isinstance(e["id"], str) or is_number(e["id"]))):
+            if not isinstance(e, dict):
                 want_q.add((p["page_id"], i, "malformed"))
             elif (
                 any(k not in e for k in ("id", "type", "repo", "actor", "created_at", "payload"))

@@ -260,57 +260,43 @@ def pair_messages(messages: DataFrame, timeout_seconds: int = 300) -> DataFrame:
     )
 
 
-def _suffixes(domain: Column) -> Column:
-    """All label-boundary suffixes of a domain, longest first."""
-    labels = F.split(domain, r"\.")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels) - i + 1), "."),
-    )
-
+def longest_rule(domains: DataFrame, domain_rules: DataFrame) -> DataFrame:
+    """``domains`` with ``_rule``, the listed rule with the longest suffix of ``domain`` (NULL if none matches).
 
-def _rules(domain_rules: DataFrame) -> DataFrame:
-    return domain_rules.select(
-        F.regexp_replace(F.lower("suffix"), r"\.+$", "").alias("suffix"), "category", "reputation"
-    )
+    Suffixes match on label boundaries.  Rules are joined by their number of
+    labels, one join each, so no row is multiplied or regrouped; a rule counts as a
+    match whether or not it has a category or a reputation.
+    """
+    plain = F.regexp_replace(F.lower("suffix"), r"\.+$", "")
+    rules = domain_rules.select(plain.alias("suffix"), "category", "reputation").groupBy("suffix").agg(F.min(F.struct("category", "reputation")).alias("r"))
+    rules = rules.select("suffix", F.size(F.split("suffix", r"\.")).alias("labels"), F.struct("suffix", "r.*").alias("rule"))
+    sizes = sorted((row.labels for row in rules.select("labels").distinct().collect()), reverse=True)  # a name has at most 127 labels
+    found, matches = domains, []
+    for labels in sizes:
+        some = rules.where(F.col("labels") == labels).select(F.col("suffix").alias(f"_s{labels}"), F.col("rule").alias(f"_r{labels}"))
+        ending = F.substring_index(F.regexp_replace(F.lower("domain"), r"\.+$", ""), ".", -labels)
+        found = found.join(some, ending == F.col(f"_s{labels}"), "left")
+        matches.append(F.col(f"_r{labels}"))
+    rule = F.coalesce(*matches) if matches else F.lit(None).cast("struct<suffix: string, category: string, reputation: double>")
+    return found.select(*[F.col(c) for c in domains.columns], rule.alias("_rule"))
 
 
 def domain_reputation(messages: DataFrame, domain_rules: DataFrame) -> DataFrame:
-    """Each record with a domain and the reputation of its longest listed suffix.
-
-    Suffixes are matched by an equi-join on generated label-boundary suffixes;
-    the rule list is a small lookup the planner broadcasts when its size allows.
-    """
+    """Each record with a domain and the reputation of its longest listed suffix."""
     rows = flatten(messages).where(F.col("domain").isNotNull()).select("capture_id", "domain")
-    cand = rows.select("capture_id", "domain", F.explode(_suffixes(F.col("domain"))).alias("suffix"))
-    hit = cand.join(_rules(domain_rules), "suffix", "left")
-    best = hit.groupBy("capture_id", "domain").agg(
-        F.max_by(
-            F.struct("suffix", "reputation"),
-            F.when(F.col("category").isNotNull(), F.length("suffix")),
-        ).alias("_b")
-    )
-    return best.select(
-        "capture_id",
-        "domain",
-        F.col("_b.suffix").alias("matched_suffix"),
-        F.col("_b.reputation").alias("reputation"),
+    return longest_rule(rows, domain_rules).select(
+        "capture_id", "domain", F.col("_rule.suffix").alias("matched_suffix"), F.col("_rule.reputation").alias("reputation")
     )
 
 
 def domain_categories(messages: DataFrame, domain_rules: DataFrame) -> DataFrame:
     """Each distinct queried domain with its top-level label, depth and longest-rule category."""
     domains = flatten(messages).where(F.col("domain").isNotNull()).select("domain").distinct()
-    cand = domains.select("domain", F.explode(_suffixes(F.col("domain"))).alias("suffix"))
-    hit = cand.join(_rules(domain_rules), "suffix", "left")
-    best = hit.groupBy("domain").agg(
-        F.max_by("category", F.when(F.col("category").isNotNull(), F.length("suffix"))).alias("category")
-    )
-    return best.select(
+    return longest_rule(domains, domain_rules).select(
         "domain",
         F.substring_index("domain", ".", -1).alias("tld"),
         F.size(F.split("domain", r"\.")).cast("int").alias("depth"),
-        "category",
+        F.col("_rule.category").alias("category"),
     )
 
 

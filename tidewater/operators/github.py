@@ -77,11 +77,6 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
 def _event_fields(v: Column, raw: Column) -> list[Column]:
     """Validity reason (NULL when valid) and record fields of one parsed event item."""
     item_is_object = is_object(v, "$")
-    id_kind = kind(v, "$.id")
-    bad_id = key_present(v, "$.id") & ~F.coalesce(
-        id_kind.rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"),
-        F.lit(False),
-    )
     missing = (
         ~key_present(v, "$.id")
         | ~key_present(v, "$.type")
@@ -94,7 +89,7 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
     )
     ts = strict_utc_timestamp(text_at(v, "$.created_at"))
     reason = (
-        F.when(~item_is_object | bad_id, F.lit("malformed"))
+        F.when(~item_is_object, F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
@@ -350,7 +345,7 @@ def user_activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFram
 
 # A paper citation in a commit message: "arxiv:" (any case) or ".../abs/" on the
 # preprint host, then YYMM.NNNN(N) and an optional version.
-CITATION_PATTERN = r"(?i)(?:arxiv:|preprints\.example/abs/)([0-9]{4}\.[0-9]{4,5})(?:v[0-9]+)?"
+CITATION_PATTERN = r"(?:(?i:arxiv:)|preprints\.example/abs/)([0-9]{4}\.[0-9]{4,5})(?:v[0-9]+)?"
 
 
 def commits_citing_papers(events: DataFrame, paper_ids: DataFrame, n: int = 1000) -> DataFrame:

@@ -91,12 +91,13 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
 
 
 def _author(v: Column) -> Column:
-    """Author text: a string as is, other JSON values as JSON text; NULL or empty is Unknown."""
+    """Author text: a string as is, other JSON values as JSON text; NULL, empty text and an empty list are Unknown."""
     k = kind(v, "$.author")
     raw = F.when(k == "STRING", text_at(v, "$.author")).when(
         k.isNotNull() & (k != "VOID"), F.to_json(F.try_variant_get(v, "$.author", "variant"))
     )
-    return F.when(raw.isNull() | (raw == ""), F.lit("Unknown")).otherwise(raw)
+    nobody = raw.isNull() | (raw == "") | (k.startswith("ARRAY") & (raw == "[]"))
+    return F.when(nobody, F.lit("Unknown")).otherwise(raw)
 
 
 def article_id(url: Column, published_at: Column) -> Column:

@@ -63,33 +63,43 @@ def archive_aged(
 ) -> DataFrame:
     """Append to the cold table the aged hot rows whose key it lacks; returns the cold table.
 
-    Only days that have aged out are read from the hot table, and the anti
-    join makes a second run append nothing.
+    Only days that have aged out are read from the hot table, and the same days
+    from the cold one; the anti join makes a second run append nothing.
     """
     cutoff = as_of_literal(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     hot = spark.read.schema(schema).parquet(hot_path)
     aged = hot.where((_partition_date() <= F.to_date(cutoff)) & (F.col("timestamp") < cutoff))
     cold = spark.read.schema(schema).parquet(cold_path)
-    missing = aged.join(cold.select(key), key, "left_anti").dropDuplicates([key])
+    days = [row[0] for row in aged.select(_partition_date()).distinct().collect()]  # bounded by the calendar
+    missing = aged.join(cold.where(_partition_date().isin(days)).select(key), key, "left_anti").dropDuplicates([key])
     missing.select(*schema.fieldNames()).write.mode("append").partitionBy(*partitions).parquet(cold_path)
     return spark.read.schema(schema).parquet(cold_path).select(*schema.fieldNames())
 
 
-def _copy_files(spark: SparkSession, files: list[str], src_root: str, dst_root: str) -> None:
-    """Copy files unchanged from under ``src_root`` to the same relative paths under ``dst_root``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_base = jvm.org.apache.hadoop.fs.Path(src_root)
-    src_fs = src_base.getFileSystem(conf)
-    src_prefix = src_fs.makeQualified(src_base).toString().rstrip("/") + "/"
-    dst_base = jvm.org.apache.hadoop.fs.Path(dst_root)
-    dst_fs = dst_base.getFileSystem(conf)
-    for f in files:
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        rel = src_fs.makeQualified(src).toString()[len(src_prefix):]
-        jvm.org.apache.hadoop.fs.FileUtil.copy(
-            src_fs, src, dst_fs, jvm.org.apache.hadoop.fs.Path(dst_base, rel), False, conf
-        )
+def encoded(df: DataFrame, partitions: list[str]) -> tuple[DataFrame, list[str]]:
+    """Text partitions under an encoded copy, as a folder name can't tell an empty text from NULL."""
+    texts = [c for c in partitions if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({f"{c}_part": F.concat(F.lit("="), F.col(c)) for c in texts}), [f"{c}_part" if c in texts else c for c in partitions]
+
+
+def write_partitioned(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write a new table; every value of a text partition comes back as it was, NULL and empty text included."""
+    df, folders = encoded(df, partitions)
+    df.write.mode("errorifexists").partitionBy(*folders).parquet(path)
+
+
+def in_few_files(df: DataFrame, partitions: list[str], target_rows: int) -> DataFrame:
+    """``df`` dealt out so that writing it gives each partition at most ``ceil(rows / target_rows)`` files.
+
+    Rows are spread over their partition's files by a hash, so several tasks write
+    a large partition at once.
+    """
+    files = F.ceil(F.count(F.lit(1)) / F.lit(float(target_rows))).cast("long").alias("_files")
+    # A partition value can be NULL, which a plain join would drop.
+    counts = df.groupBy(*[F.col(p).alias(f"_of_{p}") for p in partitions]).agg(files)
+    rows = df.join(counts, [F.col(p).eqNullSafe(F.col(f"_of_{p}")) for p in partitions])
+    unit = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    return rows.withColumn("_unit", unit).repartition(*partitions, "_unit").select(*df.columns)
 
 
 def compact_partitions(
@@ -101,30 +111,16 @@ def compact_partitions(
     target_rows: int = 1_000_000,
     as_of: str = "2024-04-01 00:00:00",
 ) -> DataFrame:
-    """Rewrite the table into ``dst_path``: each closed day partition (before the
-    UTC date of ``as_of``) as at most ``ceil(rows / target_rows)`` files; the
-    files of open partitions are copied unchanged.
+    """The table with each closed day partition (before the UTC date of ``as_of``) rewritten as few files.
 
-    A closed partition's rows are spread over its file count with a hash salt,
-    so a large partition is written by several tasks at once.  The source
-    table is not modified, so its readers never see a partition half-rewritten.
+    Closed partitions go to ``dst_path`` with at most ``ceil(rows / target_rows)``
+    files each; open ones are read where they are.  The source isn't modified, so
+    its readers never see a partition half-rewritten.
     """
     df = spark.read.schema(schema).parquet(src_path)
     closed = _partition_date() < F.to_date(as_of_literal(as_of))
-    counts = df.where(closed).groupBy(*partitions).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(float(target_rows))).cast("long").alias("_files")
-    )
-    salt = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("_files"))
-    # A partition value can be NULL, which a plain join would drop.
-    of = counts.select("_files", *[F.col(p).alias(f"_of_{p}") for p in partitions])
-    same = [F.col(p).eqNullSafe(F.col(f"_of_{p}")) for p in partitions]
-    rows = df.where(closed).join(of, same).withColumn("_unit", salt)
-    rows.repartition(*partitions, "_unit").select(*schema.fieldNames()).write.mode("errorifexists").partitionBy(
-        *partitions
-    ).parquet(dst_path)
-    open_files = [r[0] for r in df.where(~closed).select(F.input_file_name()).distinct().collect()]
-    _copy_files(spark, open_files, src_path, dst_path)
-    return spark.read.schema(schema).parquet(dst_path).select(*schema.fieldNames())
+    write_partitioned(in_few_files(df.where(closed), partitions, target_rows), dst_path, partitions)
+    return spark.read.schema(schema).parquet(dst_path).select(*schema.fieldNames()).unionByName(df.where(~closed).select(*schema.fieldNames()))
 
 
 def cluster_layout(
@@ -134,17 +130,17 @@ def cluster_layout(
     cluster_by: list[str],
     files: int | None = None,
 ) -> DataFrame:
-    """Rewrite ``df`` range-partitioned and sorted by ``partitions + cluster_by``.
+    """Rewrite ``df`` range-partitioned by ``partitions`` and the first clustering column, and sorted by all of them.
 
-    Range partitioning gives every file a contiguous, non-overlapping key
-    range, so Parquet min/max statistics let a lookup by the clustering
-    columns skip most files.
+    Every file then holds a contiguous range of the first clustering column that no
+    other file of its partition has, so Parquet min/max statistics let a lookup
+    skip most files.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = partitions + cluster_by
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("errorifexists").partitionBy(*partitions).parquet(dst_path)
+    rows, folders = encoded(df, partitions)  # the writer keeps the order of rows that are sorted by its folders
+    laid = rows.repartitionByRange(n, *folders, cluster_by[0]).sortWithinPartitions(*folders, *cluster_by)
+    laid.write.mode("errorifexists").partitionBy(*folders).parquet(dst_path)
     return spark.read.schema(df.schema).parquet(dst_path).select(*df.columns)
 
 
