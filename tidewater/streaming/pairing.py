@@ -1,126 +1,52 @@
 """Continuous pairing of DNS queries with their responses.
 
-Captures arrive in capture-time order.  Decoded messages are grouped by a hash
-bucket of the pairing key (client, message id, domain, record type); a
-stateful function keeps, per key inside the bucket, only the queries still
-waiting for their window to close and the responses that a waiting or future
-query could still match.  A query is emitted exactly once, when event time has
-passed ``query time + timeout``: by then every response inside its window has
-arrived, so the earliest one (ties to the lowest capture id) is final, and an
-unanswered query is reported as such.  Event-time timeouts close buckets that
-receive no further data.
-
-Grouping by bucket rather than by key keeps the number of Python calls per
-micro-batch at the number of buckets, while the state of each bucket stays
-bounded by the open windows of its keys.
+A stream-to-stream outer join matches each query with the responses of its key
+within the timeout, and an aggregate keeps the earliest one.  Spark holds one state
+row per open query and per response that may still be wanted, spread over all tasks
+by key, and drops them as the watermark passes.  A query is emitted exactly once,
+when event time has passed its window: by then every response inside it has arrived,
+and an unanswered query is reported as such.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import dns
 
-PAIR_STATE = "open string"
-PAIR_OUT = (
-    "query_capture_id long, client string, message_id int, domain string, record_type string, "
-    "query_us long, response_capture_id long, response_us long, rcode int"
-)
 KEY = ["client", "message_id", "domain", "record_type"]
-OUT_COLUMNS = ["query_capture_id", *KEY, "query_us", "response_capture_id", "response_us", "rcode"]
-
-
-def _settle(key: list, queries: list, responses: list, wm_us: int, timeout_us: int, rows: list) -> tuple[list, list]:
-    """Emit the queries whose window closed; return the queries and responses still needed."""
-    waiting = []
-    for cid, t in queries:
-        if wm_us > t + timeout_us:
-            match = [r for r in responses if t <= r[1] <= t + timeout_us]
-            best = min(match, key=lambda r: (r[1], r[0])) if match else None
-            rows.append((cid, *key, t, *(best if best else (None, None, None))))
-        else:
-            waiting.append([cid, t])
-    horizon = min([q[1] for q in waiting] + [wm_us])
-    return waiting, [r for r in responses if r[1] >= horizon]
-
 
-def _pair_function(timeout_us: int):
-    def run(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-        for pdf in batches:
-            rows = pdf.dropna(subset=["domain", "record_type"])
-            for cid, client, mid, domain, rtype, t, is_resp, rcode in zip(
-                rows["capture_id"], rows["client"], rows["message_id"], rows["domain"],
-                rows["record_type"], rows["t_us"], rows["is_response"], rows["rcode"],
-            ):
-                entry = opened.setdefault(json.dumps([client, int(mid), domain, rtype]), [[], []])
-                if is_resp:
-                    entry[1].append([int(cid), int(t), int(rcode)])
-                else:
-                    entry[0].append([int(cid), int(t)])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        out: list = []
-        kept: dict[str, list] = {}
-        for key_text, (queries, responses) in opened.items():
-            waiting, responses = _settle(json.loads(key_text), queries, responses, wm_us, timeout_us, out)
-            if waiting or responses:
-                kept[key_text] = [waiting, responses]
-        if kept:
-            state.update((json.dumps(kept),))
-            deadline_us = min(
-                min([q[1] + timeout_us for q in w] + [max((r[1] for r in rs), default=0)]) for w, rs in kept.values()
-            )
-            state.setTimeoutTimestamp(max(deadline_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=OUT_COLUMNS)
 
-    return run
-
-
-def pair_stream(
-    captures: DataFrame, timeout_seconds: int = 300, delay: str = "0 seconds", buckets: int | None = None
-) -> DataFrame:
+def pair_stream(captures: DataFrame, timeout_seconds: int = 300, delay: str = "0 seconds") -> DataFrame:
     """Final query/response pairs from a stream of captures (append mode).
 
-    The watermark is taken on every decoded message, so any later message,
-    even one without a question, advances event time.  Messages without a
-    question are not filtered before the stateful step: the optimizer would
-    push that filter below the watermark and they would stop advancing event
-    time; the stateful function skips them instead.
+    Event time is what both sides have reached: any message moves the query side on,
+    any message the response side as well.  So the two row filters also name the
+    event time, which keeps the optimizer from moving them below the watermark, where
+    dropped rows would no longer count.
     """
-    spark = captures.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    msgs = dns.decode_messages(captures).withWatermark("captured_at", delay)
-    flat = msgs.select(
-        "capture_id",
-        "captured_at",
-        "client",
-        "message_id",
-        "is_response",
-        *dns.flat_columns(),
-        F.expr("flags & 15").alias("rcode"),
-        F.unix_micros("captured_at").alias("t_us"),
-    ).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(n)))
-    paired = flat.groupBy("bucket").applyInPandasWithState(
-        _pair_function(timeout_seconds * 1_000_000),
-        PAIR_OUT,
-        PAIR_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    messages = dns.decode_messages(captures).select(
+        "capture_id", "captured_at", "client", "message_id", "is_response", F.size("questions").alias("asked"), *dns.flat_columns(), F.expr("flags & 15").alias("rcode")
+    )
+    timed = messages.withWatermark("captured_at", delay)
+
+    def side(wanted: str) -> DataFrame:
+        return timed.where(F.when(F.col("captured_at").isNotNull(), F.expr(f"asked > 0 AND {wanted}")))
+
+    queries = side("NOT is_response").select(F.col("capture_id").alias("query_capture_id"), *KEY, F.col("captured_at").alias("query_time"))
+    responses = side("is_response").select(
+        *[F.col(c).alias(f"_{c}") for c in KEY], F.col("captured_at").alias("_at"), F.struct(F.col("captured_at").alias("t"), F.col("capture_id").alias("id"), "rcode").alias("_response")
     )
-    return paired.select(
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
+    inside = [F.col("_at") >= F.col("query_time"), F.col("_at") <= F.col("query_time") + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS")]
+    earliest = queries.join(responses, [*same, *inside], "left").groupBy("query_time", "query_capture_id", *KEY).agg(F.min("_response").alias("r"))
+    return earliest.select(
         "query_capture_id",
         *KEY,
-        F.timestamp_micros("query_us").alias("query_time"),
-        "response_capture_id",
-        F.timestamp_micros("response_us").alias("response_time"),
-        ((F.col("response_us") - F.col("query_us")) / F.lit(1_000_000.0)).alias("latency_seconds"),
-        "rcode",
+        "query_time",
+        F.col("r.id").alias("response_capture_id"),
+        F.col("r.t").alias("response_time"),
+        ((F.unix_micros("r.t") - F.unix_micros("query_time")) / F.lit(1_000_000.0)).alias("latency_seconds"),
+        F.col("r.rcode").alias("rcode"),
     )
