@@ -91,6 +91,13 @@ def test_match_offsets_and_odd_rows(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_count_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "art of war"), (2, "What is 7 * 6?"), (3, "yes")], "item_id long, text string")
+    texts = ["smart of war", "The  Art of War.", "So what is 7 * 6?", "what is 7 * 66", "yes", "start of ward, art of war"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(docs, benchmark).collect()} == {(1, 1), (2, 2), (5, 1)}
+
+
 def test_documents_without_language_labels_stay(spark):
     rows = [(1, "Clean prose.", None), (2, "12 34", None), (3, None, None), (4, "", None), (None, "Été", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

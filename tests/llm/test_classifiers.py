@@ -41,6 +41,12 @@ def test_held_out_languages(spark, data_dir):
     assert {r.lang_pred for r in languages.identify(odd, None).collect()} == {"und"}
 
 
+def test_every_label_is_learned(spark):
+    rows = [(k, f"{'abcdefghijkl'[k % 12] * 9} {k} " * 9, f"l{k % 12:02}") for k in range(600)] + [(999, "zz yy xx " * 30, "rare")]
+    network = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert network.languages == sorted({lang for _, _, lang in rows})
+
+
 def test_licence_notices(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     classifier = licences.train(docs)

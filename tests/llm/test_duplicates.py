@@ -74,9 +74,10 @@ def test_groups_and_keeping_one(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()), key=str)
     close = bin(simhash.fingerprint_of(base) ^ simhash.fingerprint_of(edited)).count("1") <= 3
     assert got == sorted([(9, 4), (4, 4), (7, 4 if close else 7), (2, 2), (3, 2), (3, 2), (8, 8), (None, None), (None, 4)], key=str)
+    docs = docs.unionByName(spark.createDataFrame([(4, words(80), "another text with that id")], docs.schema))
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(["2", "4", "8", "None", "None"] + ([] if close else ["7"]))
+    assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(["2", "4", "4", "8", "None"] + ([] if close else ["7"]))
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 

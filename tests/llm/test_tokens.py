@@ -123,7 +123,7 @@ def test_shards_hold_everything_within_the_limit(spark):
     rng = random.Random(4)
     rows = [(k, "x" * rng.randint(0, 400), "s") for k in range(600)] + [(7, "y" * k, "hot") for k in range(300)] + [(900, "z" * 9000, None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
-    got = sharding.write_shards(docs.withColumnRenamed("shard", "source"), limit=4000).collect()
+    got = sharding.write_shards(docs.withColumnRenamed("shard", "source").withColumn("cell", F.lit("own")), limit=4000).collect()
     assert sorted((str(r.doc_id), r.text or "", r.source or "") for r in got) == sorted((str(a), b or "", c or "") for a, b, c in rows)
     shards = {}
     for r in got:

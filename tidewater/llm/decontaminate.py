@@ -12,8 +12,11 @@ Text is compared in lower case with white space runs as one blank; offsets refer
 to the original text.  The items are a stated query set: they are compared with
 all documents, in blocks whose index has a fixed size limit, one pass per block.
 
-Defined results: items shorter than ``MIN_ITEM`` characters say nothing about a
-document and are left out, as are null texts on either side; repeated rows report
+Items shorter than ``SHORT_ITEM`` characters count only as whole words, so that
+"art of war" isn't found in "smart of war".
+
+Defined results: items shorter than ``Q`` characters have no q-gram, are a word or
+two and say nothing about a document: they are left out, as are null texts on either side; repeated rows report
 repeated matches; rows with a null id are reported with the null; an empty table
 gives no matches.
 """
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 Q = 10
 MAX_ERROR = 0.08  # edits per character of an item
-MIN_ITEM = 40
+SHORT_ITEM = 40
 BLOCK_CHARS = 2_000_000  # characters of items indexed for one pass
 TEXT_BLOCK = 1 << 20  # characters of a document searched at a time
 BASE = 0x9E3779B97F4A7C15
@@ -115,6 +118,12 @@ def alignment(item: np.ndarray, text: np.ndarray, shift: int, width: int, budget
     return (int(cost[end]), int(start[end]), shift + len(item) + end) if cost[end] <= budget else None
 
 
+def whole_words(text: np.ndarray, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either end of a passage."""
+    edges = [(start - 1, start)] * (start > 0) + [(end - 1, end)] * (end < len(text))
+    return not any(chr(text[a]).isalnum() and chr(text[b]).isalnum() for a, b in edges)
+
+
 class Items:
     """The q-gram index of one block of benchmark items."""
 
@@ -163,7 +172,7 @@ class Items:
             for item, band in self._bands(text):
                 width = int(self.budget[item]) + 1
                 passage = alignment(self.codes[item], text, band * width - self.overlap, 2 * width, int(self.budget[item]))
-                if passage:
+                if passage and (len(self.codes[item]) >= SHORT_ITEM or whole_words(text, *passage[1:])):
                     edits, start, end = passage
                     best.setdefault(item, []).append((edits, start + at, end + at))
         found = set()
@@ -179,9 +188,9 @@ class Items:
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, limit: int = BLOCK_CHARS) -> Iterator[Items]:
     """The benchmark read in order, as indexes of at most about ``limit`` characters."""
     block, size = [], 0
-    for name, text in benchmark.where(F.length(text_col) >= MIN_ITEM).select(id_col, text_col).toLocalIterator():
+    for name, text in benchmark.where(F.length(text_col) >= Q).select(id_col, text_col).toLocalIterator():
         codes = normalised(text.strip())[0]
-        if len(codes) < MIN_ITEM:
+        if len(codes) < Q:
             continue
         if block and size + len(codes) > limit:
             yield Items(block)

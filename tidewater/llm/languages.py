@@ -6,8 +6,9 @@ its positions.  Every byte of a text is read: texts are cut into windows that ar
 run side by side, so time grows with the text and memory doesn't.
 
 It is trained in numpy by backpropagation through time on windows from a bounded
-sample of labelled documents (``DOCS_PER_LANGUAGE`` of each language, chosen by a
-hash of the id; windows from anywhere in the text).  Training uses the text and
+sample of labelled documents (``DOCS_PER_LANGUAGE`` of each language, or fewer where
+there are so many languages that this would pass ``MOST_DOCS``, chosen by a hash of
+the id; windows from anywhere in the text).  Every label that occurs is learned.  Training uses the text and
 its label only.
 
 Defined results: a null text and one without a letter are ``und`` with score 0; so
@@ -24,16 +25,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import stored
+
 UNKNOWN = "und"
 WINDOW = 96  # bytes
 HIDDEN = 8
 DOCS_PER_LANGUAGE = 400
 WINDOWS_PER_DOC = 4
-MOST_LANGUAGES = 200
+LEAST_DRAWN = 10  # documents drawn of a language on average, so that none is left out by chance
+MOST_DOCS = 80_000  # but at least one a language
 STEPS = 300
 BATCH = 192
 RATE = 0.02
-COLUMNS = 2048  # windows run side by side
+COLUMNS = 2048  # windows run side by side; fewer with very many languages
 DOCS_AT_ONCE = 512
 
 
@@ -148,8 +152,9 @@ class Network:
         filled = np.full(len(windows), WINDOW)
         filled[np.cumsum(counts) - 1] = sizes - (counts - 1) * WINDOW
         total = np.zeros((len(texts), len(self.languages)))
-        for at in range(0, len(windows), COLUMNS):
-            some = slice(at, at + COLUMNS)
+        columns = max(1, COLUMNS * 32 // max(32, len(self.languages)))
+        for at in range(0, len(windows), columns):
+            some = slice(at, at + columns)
             shares = self.label(windows[some].T)
             shares *= (np.arange(WINDOW)[:, None] < filled[some])[:, None]  # not the padding
             np.add.at(total, owner[some], shares.sum(axis=0).T)
@@ -161,13 +166,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * DOCS_PER_LANGUAGE / F.col("count")
+    counts = stored(known.groupBy("lang").count(), "language-counts")
+    per_language = max(1, min(DOCS_PER_LANGUAGE, MOST_DOCS // max(1, counts.count())))
+    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * F.greatest(F.lit(per_language), F.lit(LEAST_DRAWN)) / F.col("count")
     places = F.transform(
         F.sequence(F.lit(1), F.lit(WINDOWS_PER_DOC)), lambda k: F.pmod(F.xxhash64("id", k), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     )
-    picked = known.join(F.broadcast(counts), "lang").where(draw).select("lang", "id", F.transform(places, lambda p: F.substring("text", p.cast("int"), F.lit(WINDOW))).alias("windows"))
-    rows = sorted(picked.collect())  # bounded by DOCS_PER_LANGUAGE, MOST_LANGUAGES and the window size
+    picked = known.join(counts, "lang").where(draw).select("lang", "id", F.transform(places, lambda p: F.substring("text", p.cast("int"), F.lit(WINDOW))).alias("windows"))
+    rows = sorted(picked.collect())  # bounded by the number of labels, MOST_DOCS and the window size
     languages = sorted({r["lang"] for r in rows})
     if not rows:
         return None
@@ -175,7 +181,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     # Every language is seen equally often.
     rng = np.random.default_rng(seed)
     label = np.array([e[1] for e in examples])
-    even = np.concatenate([rng.choice(np.flatnonzero(label == k), DOCS_PER_LANGUAGE * WINDOWS_PER_DOC) for k in range(len(languages))])
+    even = np.concatenate([rng.choice(np.flatnonzero(label == k), per_language * WINDOWS_PER_DOC) for k in range(len(languages))])
     network = Network.new(languages, rng)
     network.fit(np.frombuffer(b"".join(e[0] for e in examples), np.uint8).reshape(-1, WINDOW)[even], label[even], rng)
     return network

@@ -71,9 +71,9 @@ def write_shards(
     shards = directory(sizes, limit)
     depths = [row[0] for row in shards.select(F.length("cell")).distinct().collect()]  # one length unless a cell was cut again
     parts = [
-        placed.join(cells, F.substring("_place", 1, depth) == F.col("cell")).drop("cell", "_place")
+        placed.join(cells, F.substring("_place", 1, depth) == F.col("_cell")).drop("_cell", "_place")
         for depth in sorted(depths)
-        for cells in [shards.where(F.length("cell") == depth)]
+        for cells in [shards.where(F.length("cell") == depth).withColumnRenamed("cell", "_cell")]
     ]
     if not parts:
         return docs.drop("shard", "shard_bytes").withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("long")})
@@ -81,5 +81,7 @@ def write_shards(
     for part in parts[1:]:
         result = result.unionByName(part)
     named = result.withColumn("shard", F.when(F.col("shard") == "", "all").otherwise(F.concat(F.lit("b"), F.col("shard"))))
-    named.repartition("shard").write.partitionBy("shard").parquet(folder)
+    # With more tasks than shards, few tasks write more than one, whatever the input's size.
+    tasks = 4 * max(1, shards.select("shard").distinct().count())
+    named.repartition(tasks, "shard").write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(named.schema).parquet(folder)

@@ -214,12 +214,14 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """``docs`` with the smallest id of every near-duplicate group, all columns unchanged.
+    """``docs`` with one row of every near-duplicate group, all columns unchanged.
 
-    Repeated rows of the kept id count as one.  Rows without an id can't be
-    named in a group and stay.
+    The row with the smallest id stays; rows without an id come last.  Rows are
+    told apart by id and text, so different texts that share an id are judged each
+    on its own, and repeated rows count as one.
     """
-    named = docs.where(F.col(id_col).isNotNull())
-    keep = near_duplicate_groups(named, id_col, text_col, **options).where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    kept = named.join(keep.distinct(), F.col(id_col) == F.col("_kept_id"), "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    groups = near_duplicate_groups(keyed, "_row", text_col, **options).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row"))
+    keep = keyed.select(id_col, "_row").join(groups.distinct(), "_row").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(keep.select(F.col("first._row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
