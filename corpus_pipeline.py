@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidewater.llm import decontaminate, jobs, languages, packing, repeats, simhash
 from tidewater.session import bound_python_batches, stored
 
+# All stages share the executors' Python workers, so each hands over small batches.
+BATCH_BYTES = "1m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letter at all.
@@ -22,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The language is predicted for every document and replaces a missing label.
     Without any labels to learn from, they stay missing.
     """
-    bound_python_batches(spark)
+    bound_python_batches(spark, BATCH_BYTES)
     network = languages.train(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -32,26 +35,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of near-duplicates."""
-    bound_python_batches(spark)
+    """Keep one document of every group of near-duplicates, the one with the smallest id."""
+    bound_python_batches(spark, BATCH_BYTES)
     return simhash.keep_one_per_group(docs, shingle=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; ``n_chars`` follows the text."""
-    bound_python_batches(spark)
+    bound_python_batches(spark, BATCH_BYTES)
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    bound_python_batches(spark)
-    return decontaminate.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
+    benchmark = jobs.table(spark, sf_dir, "benchmark")
+    bound_python_batches(spark, BATCH_BYTES)
+    return decontaminate.drop_contaminated(docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in windows of 2,048."""
-    bound_python_batches(spark)
+    bound_python_batches(spark, BATCH_BYTES)
     return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), with_ids=True)
 
 
