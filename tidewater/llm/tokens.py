@@ -59,8 +59,8 @@ class Memo(dict[str, bytes]):
     to it, so frequent words stay and those met once are forgotten.
     """
 
-    def __init__(self, encoder: Encoder, lead: str) -> None:
-        self.encoder, self.lead = encoder, lead
+    def __init__(self, encoder: Encoder, lead: str, most_parts: int) -> None:
+        self.encoder, self.lead, self.most_parts = encoder, lead, most_parts
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
@@ -68,7 +68,7 @@ class Memo(dict[str, bytes]):
         if ids is None:
             ids = self._find(part)
         if len(part) <= LONGEST_PART:
-            if len(self) >= MEMO_PARTS:
+            if len(self) >= self.most_parts:
                 self.older = dict(self)
                 self.clear()
             self[part] = ids
@@ -77,6 +77,8 @@ class Memo(dict[str, bytes]):
     def _find(self, part: str) -> bytes:
         encoder = self.encoder
         if part.isalpha():
+            if encoder.drops_space and part.isascii() and not part.islower():
+                return self[part.lower()]
             return encoder.word(self.lead, part)
         if not encoder.drops_space and _edged(part):
             raise UnsafeCut
@@ -110,8 +112,9 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.line = self.whole("\n")
-        self.first = Memo(self, "")
-        self.later = self.first if self.drops_space else Memo(self, " ")
+        # Without ids for white space, one memo serves all parts and may be twice as large.
+        self.first = Memo(self, "", MEMO_PARTS * (1 + self.drops_space))
+        self.later = self.first if self.drops_space else Memo(self, " ", MEMO_PARTS)
 
     @classmethod
     def open(cls, path: str) -> Encoder:
