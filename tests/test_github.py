@@ -71,7 +71,7 @@ def test_quarantine_reasons_and_law(pages):
     assert q[(1, 2)] == "missing_field"  # actor not an object
     assert q[(1, 3)] == "bad_timestamp"  # fraction
     assert q[(2, 2)] == "malformed" and q[(2, 3)] == "malformed" and q[(2, 4)] == "malformed"
-    assert q[(3, 1)] == "malformed"  # id is null
+    assert q[(3, 1)] == "missing_field"  # a null id is an id, but nothing else is there
     assert q[(8, 0)] == "missing_field"  # repo null
     assert (6, None) not in q and (7, None) not in q
     items = gh.unwrap_pages(pages).count()
