@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from tidewater.operators import search
 from tidewater.operators.search import STOP_WORDS
+from tidewater.plans import textindex
 
 DOCS = [
     ("d1", "The cat's toys and the dog's bowl; cats chase dogs."),
@@ -81,3 +83,30 @@ def test_trending_terms_counts(spark):
     df = spark.createDataFrame(rows, "doc_id string, term string, timestamp timestamp")
     out = search.trending_terms(df).where(F.col("window_start") == F.lit(base)).collect()
     assert [(r["rank"], r["term"], r["count"], r["prev_count"], r["growth"]) for r in out] == [(1, "rise", 2, 1, 1.5)]
+
+
+def test_stored_index_takes_new_documents_and_reads_only_its_terms(spark, scratch):
+    words = ["river", "stone", "cloud", "ember", "forest", "signal", "harbour", "copper", "meadow", "lantern"]
+    rng = random.Random(3)
+    start = dt.datetime(2024, 2, 20)
+    rows = [("news", f"n{i}", " ".join(rng.choices(words, k=rng.randint(0, 12))), start + dt.timedelta(hours=5 * i)) for i in range(200)]
+    rows += [("news", "without text", None, start), ("other", "n150", "stone stone", start + dt.timedelta(days=31)), ("news", "no time", "stone", None)]
+    docs = spark.createDataFrame(rows, "field string, doc_id string, text string, timestamp timestamp")
+    path = f"{scratch}/index"
+    queries = spark.createDataFrame([("q1", "stone"), ("q2", "embers stones"), ("q3", "absent")], "query_id string, text string")
+    args = (["news"], "2024-03-05 00:00:00", "2024-04-01 00:00:00", 5)
+    assert textindex.search_index(spark, path, queries, *args).count() == 0
+    textindex.add_documents(docs.where("doc_id < 'n5'"), path)
+    textindex.add_documents(docs.where("doc_id < 'n7'").unionByName(docs.where("doc_id = 'n60'")), path)  # partly known, one row twice
+    textindex.add_documents(docs, path)
+    textindex.add_documents(docs, path)
+    got = textindex.search_index(spark, path, queries, *args).collect()
+    recent = docs.where("field = 'news' AND timestamp >= '2024-03-05' AND timestamp < '2024-04-01'")
+    want = search.bm25(search.build_index(recent), queries, k=5).collect()
+    key = lambda r: (r["query_id"], r["rank"], r["doc_id"], round(r["score"], 9))
+    assert sorted(map(key, got)) == sorted(map(key, want)) and len(got) == 10
+
+    one = queries.where("query_id = 'q1'").select(F.lit("stone").alias("term"))
+    files = textindex.postings_of(spark, path, one, F.col("month") == "2024-03").inputFiles()
+    shelf = one.select(textindex.shelf_of(F.col("term"))).first()[0]
+    assert files and all(f"/month=2024-03/shelf={shelf}/" in name for name in files)

@@ -9,9 +9,9 @@ import random
 from pyspark.sql import functions as F
 
 from test_dns import message
-from tidewater.operators import dns
+from tidewater.operators import dns, metrics
 from tidewater.schemas import DNS_CAPTURES
-from tidewater.streaming import pairing
+from tidewater.streaming import alerts, pairing
 
 T0 = dt.datetime(2024, 3, 30, 12)
 
@@ -38,3 +38,37 @@ def test_pairing_stream_equals_batch_after_a_restart(spark, scratch):
     got = spark.read.parquet(f"{scratch}/pairs").select(*want.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert want.where(F.col("rcode").isNull()).count() > 10 and want.where(F.col("rcode") == 3).count() > 10
+
+
+def test_alert_stream_equals_batch_after_a_restart(spark, scratch):
+    # Made-up samples: targets that fail and return, values that are no numbers, gaps longer than the lookback.
+    rng = random.Random(4)
+    end = dt.datetime(2024, 4, 1)
+    rows = []
+    for n, job in enumerate(["kafka", "flink", "flink", "other"]):
+        up = 1.0
+        for at in range(-6 * 3600 - 400, 60, 20):
+            up = 1.0 - up if rng.random() < 0.03 else up
+            if (at // 900) % 7 != n:
+                value = float("nan") if rng.random() < 0.02 else up
+                rows.append((end + dt.timedelta(seconds=at), "up", f'{{"job":"{job}","instance":"{n}"}}', value))
+                rows.append((end + dt.timedelta(seconds=at), "lag", f'{{"group":"{n % 2}","part":"{n}"}}', rng.choice([5.0, 50.0, 80.0]) if n else 90.0))
+    rows.sort(key=lambda r: r[0])
+    samples = spark.createDataFrame(rows, "ts timestamp, metric string, labels string, value double")
+    rules = spark.createDataFrame(
+        [("unhealthy", "service_health", "{}", "<", 70.0, 60, "page"), ("down", "up", '{"job":"flink"}', "==", 0.0, 120, "warn"),
+         ("lagging", "lag", '{"group":"0"}', ">", 40.0, 30, "warn"), ("idle", "lag", None, "<", 10.0, 0, "info")],
+        "name string, metric string, matchers string, op string, threshold double, for_seconds int, severity string",
+    )
+    landing, cut = os.path.join(scratch, "landing"), len(rows) // 2
+    closing = [(end + dt.timedelta(days=1), "closing", "{}", 0.0)]
+    for files in (rows[: cut // 2], rows[cut // 2 : cut]), (rows[cut:],), (closing,):
+        for part in files:
+            spark.createDataFrame(part, samples.schema).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(samples.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        writer = alerts.alert_stream(source, alerts.load_rules(rules)).writeStream.format("parquet").option("path", f"{scratch}/alerts")
+        writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    want = metrics.sustained_alerts(samples, rules).where(F.col("firing_at").isNotNull()).collect()
+    got = alerts.final_episodes(spark.read.parquet(f"{scratch}/alerts")).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert {r.rule for r in want} == {"unhealthy", "down", "lagging", "idle"} and any(r.ended_at is None for r in want)

@@ -1,12 +1,10 @@
 """The Porter (1980) suffix-stripping stemmer, as published in the paper.
 
-Used by the text index on the distinct vocabulary only (one call per distinct
-token, in a pandas UDF), never per token occurrence.
+Used by the text index, which keeps the stems of frequent tokens at hand.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 
 _VOWELS = set("aeiou")
 
@@ -135,8 +133,3 @@ def stem(word: str) -> str:
     if _measure(w) > 1 and _double_consonant(w) and w.endswith("l"):
         w = w[:-1]
     return w
-
-
-def stem_series(words: pd.Series) -> pd.Series:
-    """Vectorised entry point for a pandas UDF."""
-    return words.map(lambda x: None if x is None else stem(x))

@@ -1,19 +1,22 @@
 """Full-text index, BM25 ranking, retrieval for question answering, keywords and trends.
 
 The index is an ordinary table of postings ``(field, doc_id, term, tf, doc_len)``.
-Tokens come from JVM-side regular expressions; the Porter stemmer runs once per
-distinct token in a pandas UDF and the stems are joined back, so Python never
-sees individual token occurrences.
+Tokens come from JVM-side regular expressions; a pandas UDF stems and counts them
+document by document.  :mod:`tidewater.plans.textindex` keeps such an index stored.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.porter import stem_series
+from tidewater.functions.porter import stem as porter_stem
 from tidewater.functions.times import as_of_literal
 
 # English stop words removed by the analyser.
@@ -27,9 +30,23 @@ K1 = 1.2
 B = 0.75
 
 
-@F.pandas_udf(T.StringType())
-def porter_stem(words: pd.Series) -> pd.Series:
-    return stem_series(words)
+TERM_COUNTS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("tf", T.IntegerType())]))
+
+
+def _counts(texts: Iterator[pd.Series], to_term: Callable[[str], str]) -> Iterator[pd.Series]:
+    for tokens in texts:
+        yield tokens.map(lambda ts: None if ts is None else list(Counter(map(to_term, ts)).items()))
+
+
+@F.pandas_udf(TERM_COUNTS)
+def stem_counts(tokens: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The distinct Porter stems of each text's tokens with their counts; a frequent token is stemmed once."""
+    return _counts(tokens, lru_cache(maxsize=100_000)(porter_stem))
+
+
+@F.pandas_udf(TERM_COUNTS)
+def token_counts(tokens: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    return _counts(tokens, str)
 
 
 def raw_tokens(text: Column) -> Column:
@@ -41,44 +58,37 @@ def raw_tokens(text: Column) -> Column:
     return F.filter(cleaned, lambda t: (t != "") & ~F.array_contains(stop, t))
 
 
-def analyze(docs: DataFrame, stem: bool = True) -> DataFrame:
-    """``docs(field, doc_id, text)`` to token occurrences ``(field, doc_id, term, doc_len)``.
+def build_index(docs: DataFrame, stem: bool = True) -> DataFrame:
+    """Postings ``(field, doc_id, term, tf, doc_len)`` of ``docs(field, doc_id, text)``, and any further columns.
 
-    NULL text gives no rows.  With ``stem``, each distinct token is stemmed once
-    and the stems are joined back on the token.
+    Each document is analysed where it lies, so nothing is shuffled.  NULL text and
+    texts without terms give no rows.
     """
-    toks = docs.where(F.col("text").isNotNull()).select("field", "doc_id", raw_tokens(F.col("text")).alias("toks"))
-    occ = toks.select("field", "doc_id", F.size("toks").alias("doc_len"), F.explode("toks").alias("token"))
-    if not stem:
-        return occ.withColumnRenamed("token", "term")
-    vocab = occ.select("token").distinct().withColumn("term", porter_stem("token"))
-    return occ.join(vocab, "token").drop("token")
-
-
-def build_index(docs: DataFrame, stem: bool = True) -> DataFrame:
-    """Postings ``(field, doc_id, term, tf, doc_len)`` of ``docs(field, doc_id, text)``."""
-    occ = analyze(docs, stem=stem)
-    return occ.groupBy("field", "doc_id", "term").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"), F.first("doc_len").cast("int").alias("doc_len")
+    others = [c for c in docs.columns if c not in ("field", "doc_id", "text")]
+    tokens = docs.where(F.col("text").isNotNull()).select("field", "doc_id", *others, raw_tokens(F.col("text")).alias("_tokens"))
+    counted = tokens.select(
+        "field", "doc_id", *others, F.size("_tokens").alias("doc_len"), (stem_counts if stem else token_counts)("_tokens").alias("_terms")
     )
+    return counted.select("field", "doc_id", *others, "doc_len", F.inline("_terms")).select("field", "doc_id", "term", "tf", "doc_len", *others)
 
 
 def query_terms(queries: DataFrame, stem: bool = True) -> DataFrame:
     """Distinct analysed terms of each ``(query_id, text)``."""
     q = queries.select(F.lit("query").alias("field"), F.col("query_id").alias("doc_id"), "text")
-    return analyze(q, stem=stem).select(F.col("doc_id").alias("query_id"), "term").distinct()
+    return build_index(q, stem=stem).select(F.col("doc_id").alias("query_id"), "term").distinct()
 
 
-def bm25(postings: DataFrame, queries: DataFrame, k: int = 10, doc_key: list[str] | None = None) -> DataFrame:
+def bm25(postings: DataFrame, queries: DataFrame, k: int = 10, doc_key: list[str] | None = None, lengths: DataFrame | None = None) -> DataFrame:
     """Top-``k`` documents per query by BM25 (k1 = 1.2, b = 0.75) over ``postings``.
 
-    ``postings(doc_id, term, tf, doc_len)`` is the corpus (one field).  The
+    ``postings(doc_id, term, tf, doc_len)`` is the corpus (one field).  With
+    ``lengths(doc_len)``, one row per document, they may lack other terms.  The
     corpus size and mean length are two scalars; document frequencies are an
     aggregate joined on term; scores are a join of query terms to postings and
     a sum per (query, document).  Ties break on ``doc_key`` (default doc_id).
     """
     doc_key = doc_key or ["doc_id"]
-    docs = postings.select(*doc_key, "doc_len").distinct()
+    docs = postings.select(*doc_key, "doc_len").distinct() if lengths is None else lengths
     stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("doc_len").alias("avgdl")).first()
     n, avgdl = int(stats["n"]), float(stats["avgdl"] or 0.0)
     if n == 0:

@@ -6,13 +6,17 @@ terms as the text), so every job reads only the landed tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import as_of_literal
 from tidewater.operators import search
+from tidewater.plans import textindex
 from tidewater.plans.arxiv import stored_papers
 from tidewater.plans.news import deduplicated_articles
+from tidewater.session import shared_dir
 from tidewater.sources.landed import read_table
 
 AS_OF = "2024-04-01 00:00:00"
@@ -66,6 +70,22 @@ def rag_recent_retrieval(spark: SparkSession, root: str, as_of: str = AS_OF, k:
     )
 
 
+def stored_index_search(spark: SparkSession, root: str, as_of: str = AS_OF, k: int = 10) -> DataFrame:
+    """Top recent articles and abstracts for each listed topic, from a stored index that grew in two additions.
+
+    The second addition delivers all documents again, as overlapping polls do; only new ones are added.
+    """
+    articles = deduplicated_articles(spark, root).select(F.lit("news.content").alias("field"), F.col("article_id").alias("doc_id"), F.col("content").alias("text"), "timestamp")
+    papers = stored_papers(spark, root).select(F.lit("arxiv.abstract").alias("field"), F.col("id").alias("doc_id"), F.col("abstract").alias("text"), "timestamp")
+    docs, path = articles.unionByName(papers), shared_dir(spark, "text-index")
+    end = as_of_literal(as_of)
+    textindex.add_documents(docs.where(F.col("timestamp") < end - F.expr("INTERVAL 5 DAYS")), path)
+    textindex.add_documents(docs, path)
+    queries = search.topic_queries(read_table(spark, root, "topic_terms"))
+    since = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=10)).isoformat(sep=" ")
+    return textindex.search_index(spark, path, queries, ["news.content", "arxiv.abstract"], since, as_of, k)
+
+
 def article_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top TF-IDF terms of each stored article's content."""
     articles = deduplicated_articles(spark, root)
@@ -79,7 +99,5 @@ def article_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def trending_terms(spark: SparkSession, root: str) -> DataFrame:
     """Top growing news title terms per 24-hour window sliding every 6 hours."""
     articles = deduplicated_articles(spark, root)
-    docs = articles.select(F.lit("news.title").alias("field"), F.col("article_id").alias("doc_id"), F.col("title").alias("text"))
-    postings = search.build_index(docs)
-    title_terms = postings.join(articles.select(F.col("article_id").alias("doc_id"), "timestamp"), "doc_id")
-    return search.trending_terms(title_terms.select("doc_id", "term", "timestamp"))
+    docs = articles.select(F.lit("news.title").alias("field"), F.col("article_id").alias("doc_id"), F.col("title").alias("text"), "timestamp")
+    return search.trending_terms(search.build_index(docs).select("doc_id", "term", "timestamp"))

@@ -153,6 +153,26 @@ def morton(a: Column, b: Column, bits: int) -> Column:
     return z
 
 
+def key_ranks(df: DataFrame, key: str, ranks: int) -> Column:
+    """The rank (below ``ranks``) of a key among boundaries that cut a sample of its rows into equal parts.
+
+    The sample has about 100 rows a rank, and a key that fills several parts has one
+    rank.  Rows stay where they are; the rank is a search among the boundaries.
+    """
+    share = min(1.0, 100 * ranks / max(1, df.count()))
+    sample = df.where(F.col(key).isNotNull()).select(key).sample(share, seed=1)
+    drawn = sorted(value for (value,) in sample.collect())
+    bounds = sorted({drawn[len(drawn) * i // ranks] for i in range(1, ranks)}) if drawn else []
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(key) >= F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    return F.when(F.col(key).isNull(), 0).otherwise(search(0, len(bounds)))
+
+
 def zorder_layout(
     df: DataFrame,
     dst_path: str,
@@ -163,17 +183,16 @@ def zorder_layout(
 ) -> DataFrame:
     """Rewrite ``df`` ordered by the Morton code of a key rank and a time-of-day rank.
 
-    The key rank is the range bucket a sampled range partitioner gives the key
-    (2**bits buckets of about equal size); the time rank is the position of the
-    timestamp within its UTC day, in 2**bits steps.  Files then hold narrow
-    ranges of both the key and the time.
+    The key rank comes from sampled boundaries (2**bits ranks of about equal size);
+    the time rank is the position of the timestamp within its UTC day, in 2**bits
+    steps.  Files then hold narrow ranges of both the key and the time, and the rows
+    of a frequent key are spread over files by their time.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = df.repartitionByRange(2**bits, key).withColumn("_kb", F.spark_partition_id())
     seconds = F.unix_seconds("timestamp") - F.unix_seconds(F.to_timestamp(F.to_date("timestamp")))
     tb = F.floor(seconds * F.lit(2**bits) / F.lit(86400)).cast("long")
-    z = ranked.withColumn("_z", morton(F.col("_kb"), tb, bits))
+    z = df.withColumn("_z", morton(key_ranks(df, key, 2**bits), tb, bits))
     laid = z.repartitionByRange(n, *partitions, "_z").sortWithinPartitions(*partitions, "_z")
     laid.select(*df.columns).write.mode("errorifexists").partitionBy(*partitions).parquet(dst_path)
     return spark.read.schema(df.schema).parquet(dst_path).select(*df.columns)
@@ -196,6 +215,15 @@ def read_evolved(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 MISSING_TABLE_MESSAGES = ("does not exist", "doesn't exist", "not found", "no such table", "undefined table")
 
 
+def read_jdbc_by_month(spark: SparkSession, url: str, table: str, months: list[tuple[int, int]], properties: dict[str, str]) -> DataFrame:
+    """A table with columns year and month, read by one task for each of ``months`` and one for all other rows."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    year, month = dialect.quoteIdentifier("year"), dialect.quoteIdentifier("month")
+    each = [f"{year} = {int(y)} AND {month} = {int(m)}" for y, m in months]
+    others = " AND ".join(f"NOT ({condition})" for condition in each) or "1 = 1"
+    return spark.read.jdbc(url, table, predicates=[*each, f"{year} IS NULL OR {month} IS NULL OR ({others})"], properties=properties)
+
+
 def export_jdbc(
     df: DataFrame,
     url: str,
@@ -207,15 +235,17 @@ def export_jdbc(
     """Insert ``df`` into a relational table in batches, arrays as JSON text; returns the table.
 
     Rows whose key the table already holds are skipped, so a rerun inserts
-    nothing twice.
+    nothing twice.  ``df`` has columns year and month, by which the table is read in parts.
     """
     spark = df.sparkSession
     props = dict(properties or {})
     out = df.select(
         *[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name) for f in df.schema.fields]
     )
+    dated = df.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    months = [tuple(m) for m in dated.select("year", "month").distinct().sort("year", "month").collect()]
     try:
-        existing = spark.read.jdbc(url, table, properties=props).select(key)
+        existing = read_jdbc_by_month(spark, url, table, months, props).select(key)
         out = out.join(existing, key, "left_anti")
     except Exception as exc:
         # A first run finds no table; databases word that differently.
@@ -223,4 +253,4 @@ def export_jdbc(
         if not any(m in message for m in MISSING_TABLE_MESSAGES):
             raise
     out.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=props)
-    return spark.read.jdbc(url, table, properties=props)
+    return read_jdbc_by_month(spark, url, table, months, props)

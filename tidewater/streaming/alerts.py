@@ -1,12 +1,14 @@
 """Continuous evaluation of alert rules over monitoring samples as they arrive.
 
-Samples are grouped per series (gauge rules) or into one group for the derived
-service-health percentage, which needs every monitored ``up`` series of a step.
-A stateful function keeps, per group, only the samples of the last lookback
-window and the open episode of each rule.  Steps are evaluated once event time
-has passed them by the lookback, so every sample a step can use has arrived;
-each episode emits one row when it fires and one when it resolves.  The final
-row per (rule, series, pending_at) equals the batch result of
+Three steps follow each other in one query.  The first keeps the latest value of each
+series in the lookback window of each evaluation step, the second combines the values
+of the series that a service-health rule reads, and the third follows the episodes of
+each rule and series.  Spark holds the first two as aggregates over sliding windows, so
+no task gathers all series of a step; an episode's state is three numbers.
+
+A step is evaluated once event time has passed it by the lookback.  Each episode emits
+one row when it fires and one when it resolves.  The final row per (rule, series,
+pending_at) equals the batch result of
 :func:`tidewater.operators.metrics.sustained_alerts` for episodes that fire.
 """
 
@@ -14,96 +16,65 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from tidewater.operators.metrics import END, HEALTH_JOBS, LOOKBACK_SECONDS, RANGE_SECONDS, STEP_SECONDS, with_series
+from tidewater.operators.metrics import END, HEALTH_JOBS, LOOKBACK_SECONDS, RANGE_SECONDS, STEP_SECONDS, holds, match, with_series
 
 HEALTH = "service_health"
-STATE = "samples string, episodes string, next_k int"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = "pending_us long, firing_us long, last_us long"
 OUT = "rule string, severity string, series string, pending_us long, firing_us long, ended_us long, resolved boolean"
 
 
-def _holds(op: str, value: float, threshold: float) -> bool:
-    if value is None or math.isnan(value):
-        return False
-    return (op == "<" and value < threshold) or (op == ">" and value > threshold) or (op == "==" and value == threshold)
-
-
-def _alert_function(rules: list[dict], start_us: int, last_k: int, step_us: int, look_us: int):
-    def applicable(metric: str, labels: dict) -> list[dict]:
-        return [
-            r for r in rules
-            if r["metric"] == metric and all(labels.get(k, "") == v for k, v in r["matchers"].items())
-        ]
-
-    health_rules = [r for r in rules if r["metric"] == HEALTH]
-
-    def value_at(samples: dict, t: int, health: bool):
-        latest = {}
-        for series, points in samples.items():
-            inside = [p for p in points if t - look_us < p[0] <= t]
-            if inside:
-                latest[series] = max(inside)[1]
-        if not health:
-            return next(iter(latest.values()), None)
-        vals = [v for v in latest.values() if v is not None and not math.isnan(v)]
-        return 100.0 * sum(vals) / len(vals) if vals else None
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cols = ["rule", "severity", "series", "pending_us", "firing_us", "ended_us", "resolved"]
-        group, metric, labels_text = key
-        if group is None:
-            for _ in batches:
-                pass
-            yield pd.DataFrame([], columns=cols)
-            return
-        if state.exists:
-            s_text, e_text, next_k = state.get
-            samples, episodes = json.loads(s_text), json.loads(e_text)
+class Episodes(StatefulProcessor):
+    """Follows the steps at which one rule holds for one series; its state is the open episode."""
+
+    def __init__(self, rules: list[dict], step_us: int, end_us: int) -> None:
+        self.rules, self.step_us, self.end_us = rules, step_us, end_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState("episode", STATE)
+
+    def _row(self, key: tuple, pending: int, firing: int, ended: int | None = None) -> Row:
+        rule = self.rules[key[0]]
+        return Row(rule=rule["name"], severity=rule["severity"], series=key[1], pending_us=pending, firing_us=firing, ended_us=ended, resolved=ended is not None)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        pending, firing, last = self.open.get() if self.open.exists() else (None, None, None)
+        for t in sorted(row.step_us for row in rows):
+            if last is not None and t > last + self.step_us:
+                if firing is not None:
+                    yield self._row(key, pending, firing, last + self.step_us)
+                pending = firing = None
+            pending, last = t if pending is None else pending, t
+            if firing is None and t - pending >= self.rules[key[0]]["for_seconds"] * 1_000_000:
+                firing = t
+                yield self._row(key, pending, firing)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        following = last + self.step_us
+        if following > self.end_us:  # open at the end of the evaluated range
+            self.open.clear()
+        elif following < timerValues.getCurrentWatermarkInMs() * 1000:  # that step has been evaluated and didn't hold
+            self.open.clear()
+            if firing is not None:
+                yield self._row(key, pending, firing, following)
         else:
-            samples, episodes, next_k = {}, {}, 0
-        for pdf in batches:
-            for series, t, v in zip(pdf["series"], pdf["t_us"], pdf["value"]):
-                samples.setdefault(series, []).append([int(t), float(v)])
-        health = group == HEALTH
-        active = health_rules if health else applicable(metric, json.loads(labels_text))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        rows = []
-        k = next_k
-        while k <= last_k and start_us + k * step_us + look_us < wm_us:
-            t = start_us + k * step_us
-            value = value_at(samples, t, health)
-            for r in active:
-                ep = episodes.get(r["name"])
-                if _holds(r["op"], value, r["threshold"]):
-                    if ep is None:
-                        ep = episodes[r["name"]] = {"pending": t, "fired": None}
-                    if ep["fired"] is None and t - ep["pending"] >= r["for_seconds"] * 1_000_000:
-                        ep["fired"] = t
-                        rows.append((r["name"], r["severity"], group, ep["pending"], t, None, False))
-                elif ep is not None:
-                    if ep["fired"] is not None:
-                        rows.append((r["name"], r["severity"], group, ep["pending"], ep["fired"], t, True))
-                    del episodes[r["name"]]
-            k += 1
-        horizon = start_us + k * step_us - look_us
-        samples = {s: [p for p in pts if p[0] > horizon] for s, pts in samples.items()}
-        samples = {s: pts for s, pts in samples.items() if pts}
-        if k <= last_k:
-            state.update((json.dumps(samples), json.dumps(episodes), k))
-            due_ms = (start_us + k * step_us + look_us) // 1000 + 1
-            state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=cols)
+            self.open.update((pending, firing, last))
+            self.handle.registerTimer(following // 1000 + 1)
 
-    return run
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        if self.open.exists():
+            pending, firing, last = self.open.get()
+            self.open.clear()
+            if firing is not None:
+                yield self._row(key, pending, firing, last + self.step_us)
 
 
 def alert_stream(
@@ -113,37 +84,52 @@ def alert_stream(
     range_seconds: int = RANGE_SECONDS,
     step_seconds: int = STEP_SECONDS,
     lookback_seconds: int = LOOKBACK_SECONDS,
-    delay: str = "0 seconds",
 ) -> DataFrame:
     """Firing and resolution rows of alert episodes from a stream of samples (append mode).
 
-    ``rules`` is the small rule list (see :func:`load_rules`).  Samples that no
-    rule reads fall into a NULL group that the stateful function ignores; they
-    are not filtered out, so every sample advances event time.
+    ``rules`` is the small rule list (see :func:`load_rules`).  The filter on the samples
+    that a rule reads also names the event time, which keeps the optimizer from moving it
+    below the watermark: every sample advances event time.  Timers need the RocksDB state
+    store, which is set for the streams that the session starts from here on.
     """
-    end_dt = dt.datetime.fromisoformat(end).replace(tzinfo=dt.timezone.utc)
-    start_us = int((end_dt.timestamp() - range_seconds) * 1_000_000)
-    last_k = range_seconds // step_seconds
-    timed = samples.withWatermark("ts", delay)
-    s = with_series(timed)
-    gauge_metrics = sorted({r["metric"] for r in rules if r["metric"] != HEALTH})
-    is_health = (F.col("metric") == "up") & F.coalesce(F.col("lab")["job"], F.lit("")).rlike(f"^(?:{HEALTH_JOBS})$")
-    group = F.when(is_health & F.lit(any(r["metric"] == HEALTH for r in rules)), F.lit(HEALTH)).when(
-        F.col("metric").isin(gauge_metrics) if gauge_metrics else F.lit(False), F.col("series")
-    )
-    keyed = s.select(
-        group.alias("group"),
-        F.when(~is_health | ~F.lit(any(r["metric"] == HEALTH for r in rules)), F.col("metric")).alias("g_metric"),
-        F.when(~is_health | ~F.lit(any(r["metric"] == HEALTH for r in rules)), F.col("labels")).alias("g_labels"),
-        "series",
-        "ts",
-        F.unix_micros("ts").alias("t_us"),
-        "value",
-    )
-    fn = _alert_function(rules, start_us, last_k, step_seconds * 1_000_000, lookback_seconds * 1_000_000)
-    out = keyed.groupBy("group", "g_metric", "g_labels").applyInPandasWithState(
-        fn, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    samples.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    end_us = int(dt.datetime.fromisoformat(end).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    step_us, first_us = step_seconds * 1_000_000, end_us - range_seconds * 1_000_000
+    gauges = sorted({r["metric"] for r in rules if r["metric"] != HEALTH})
+    wants_health = F.lit(len(gauges) < len({r["metric"] for r in rules}))
+    is_health = wants_health & (F.col("metric") == "up") & match({"job": ("=~", HEALTH_JOBS)})
+    is_gauge = F.col("metric").isin(gauges)
+
+    s = with_series(samples.withWatermark("ts", f"{lookback_seconds} seconds"))
+    read = s.where(F.when(F.col("ts").isNotNull(), is_health | is_gauge))
+    # A step t sees the samples in (t - lookback, t]; windows include their start and exclude their end.
+    offset = (first_us - lookback_seconds * 1_000_000 + 1) % step_us
+    steps = F.window("ts", f"{lookback_seconds} seconds", f"{step_seconds} seconds", f"{offset} microseconds").alias("window")
+    latest = read.groupBy(steps, "series").agg(F.max_by(F.struct("value", "metric", "labels"), "ts").alias("l")).select("window", "series", "l.*")
+
+    latest = latest.withColumn("lab", F.from_json("labels", "map<string,string>"))
+    target = F.explode(F.array_compact(F.array(F.when(is_health, F.lit(HEALTH)), F.when(is_gauge, F.col("series")))))
+    known = F.when(~F.isnan("value"), F.col("value"))
+    values = (
+        latest.select("window", target.alias("target"), "metric", "labels", "value", known.alias("known"))
+        .groupBy("window", "target")
+        .agg((100.0 * F.sum("known") / F.count("known")).alias("health"), F.max(F.struct("metric", "labels", "value")).alias("v"))
+        .select("window", "target", "health", "v.*")
+        .withColumn("lab", F.from_json("labels", "map<string,string>"))
     )
+
+    def holding(n: int, rule: dict) -> Column:
+        if rule["metric"] == HEALTH:
+            applies, value = F.col("target") == HEALTH, F.col("health")
+        else:
+            applies = (F.col("target") != HEALTH) & (F.col("metric") == rule["metric"]) & match({k: ("=", v) for k, v in rule["matchers"].items()})
+            value = F.col("value")
+        return F.when(applies & holds(F.lit(rule["op"]), value, F.lit(rule["threshold"])), F.lit(n))
+
+    t = F.unix_micros("window.end") - 1
+    rule_numbers = F.explode(F.array_compact(F.array(*[holding(n, r) for n, r in enumerate(rules)])))
+    held = values.where(t.between(first_us, end_us)).select("window", t.alias("step_us"), "target", rule_numbers.alias("n"))
+    out = held.groupBy("n", "target").transformWithState(Episodes(rules, step_us, end_us), OUT, "Append", "EventTime")
     return out.select(
         "rule",
         "severity",
