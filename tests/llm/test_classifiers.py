@@ -76,3 +76,14 @@ def test_licence_notices(spark, data_dir):
     ]
     unnamed = licences.licence_notices(spark.createDataFrame(list(enumerate(others)), "doc_id long, text string"), classifier)
     assert sorted((r.doc_id, r.family) for r in unnamed.collect()) == [(k, "unknown") for k in range(len(others))]
+    # The headers as they stand in source files, wrapped, and one of them in three equal rows.
+    headers = {
+        "gpl": "    This program is free software: you can redistribute it and/or modify\n    it under the terms of the GNU General Public License as published by\n    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, subject to the following conditions:",
+        "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at",
+    }
+    texts = [(family, f"A short line.\n{header}") for family, header in headers.items()]
+    wrapped = licences.licence_notices(spark.createDataFrame(texts + texts[:1] * 2, "doc_id string, text string"), classifier).collect()
+    assert sorted((r.doc_id, r.family, r.start) for r in wrapped) == [(f, f, 14) for f in sorted(headers)]
+    room = [("once", "Use of this room is subject to approval."), *[("often", "Use of this room is subject to approval.")] * 3]
+    assert licences.licence_notices(spark.createDataFrame(room, "doc_id string, text string"), classifier).count() == 0

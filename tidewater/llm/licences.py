@@ -1,13 +1,15 @@
 """Licence notices in documents: a trained paragraph classifier confirmed by templates.
 
-Paragraphs are lines.  A multinomial logistic regression over word pairs tells
+Paragraphs are lines; a long line that ends inside a sentence goes on in the next one,
+as notices are often wrapped.  A multinomial logistic regression over word pairs tells
 licence families, other licence-like statements and ordinary text apart.  It is
 trained on windows cut from the notices below and on ordinary paragraphs from a
 bounded sample of the corpus; an L1 penalty leaves few pairs with a weight.
 Probabilities are calibrated by a temperature fitted on held-out examples, and a
 family is named only above ``SURE``; the best template of that family must then
 share enough of its word pairs with the paragraph.  Every other paragraph that is
-more likely a notice than ordinary text is reported as ``unknown``.
+more likely a notice than ordinary text is reported as ``unknown``, unless it directly
+follows a named one: then it holds further terms of that notice and counts as part of it.
 
 A paragraph without a single weighted pair has the score of an empty one, which is
 ordinary text, so only paragraphs that match the small table of weights go on.
@@ -15,7 +17,7 @@ All of it is DataFrame code and Spark's own learner; nothing runs in Python on
 the executors.
 
 Defined results: null and empty texts have no paragraphs; repeated rows
-report a notice once; rows with a null id are left out, as their notices couldn't
+are scored and reported like a single one, different texts with one id each by itself; rows with a null id are left out, as their notices couldn't
 be traced; an empty table has no notices.
 """
 
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import stored
@@ -37,6 +39,8 @@ CONFIRMED = 0.5  # share of a template's word pairs found in the paragraph
 ORDINARY_DOCS = 500  # documents whose paragraphs stand for ordinary text
 VOCABULARY = 2000  # word pairs of the notices
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
+WRAP = r"(?<=[^\n]{50}[^\n.!?:])\n(?=[^\n])"  # a line break inside a sentence
+FURTHER = 3  # characters between a notice and its further terms: line breaks
 LICENCE_CUE = r"(?i)licen[cs]|copyright|rights reserved"  # not ordinary text
 
 # Short notices by which works declare a licence, by family.
@@ -142,25 +146,33 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Cl
 
 
 def licence_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, start, end, family, probability, template_share, notice)`` for every notice."""
+    """``(doc_id, start, end, family, probability, template_share, notice)`` for every notice.
+
+    ``start`` and ``end`` include further terms; ``notice`` is the paragraph that was told.
+    """
     spark, classes = docs.sparkSession, classifier.classes
-    named = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # A blank for each break inside a sentence leaves all offsets as they are.
+    named = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("digest"), F.regexp_replace(text_col, WRAP, " ").alias("text")
+    )
     # At most VOCABULARY rows.
     weights = spark.createDataFrame([(*term.split(" "), w) for term, w in classifier.weights.items()], "a string, b string, w array<double>")
     weights = F.broadcast(weights.select(F.xxhash64("a", "b").alias("key"), *[F.col("w")[k].alias(f"w{k}") for k in range(len(classes))]))
-    lines = named.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = named.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    once = F.size(F.collect_set("key")) / F.count(F.lit(1))  # repeated rows bring every pair several times
     scored = (
-        lines.select("doc_id", "line", F.explode(pair_keys(F.col("text"))).alias("key"))
+        lines.select("doc_id", "digest", "line", F.explode(pair_keys(F.col("text"))).alias("key"))
         .join(weights, "key")
-        .groupBy("doc_id", "line")
-        .agg(*[(F.sum(f"w{k}") + b).alias(f"s{k}") for k, b in enumerate(classifier.intercepts)])
+        .groupBy("doc_id", "digest", "line")
+        .agg(*[(F.sum(f"w{k}") * once + b).alias(f"s{k}") for k, b in enumerate(classifier.intercepts)])
     )
     scores = F.array(*[F.col(f"s{k}") / classifier.temperature for k in range(len(classes))])
     top = F.array_max("scores")
     likely = (
-        scored.select("doc_id", "line", scores.alias("scores"))
+        scored.select("doc_id", "digest", "line", scores.alias("scores"))
         .select(
             "doc_id",
+            "digest",
             "line",
             F.element_at(F.array(*map(F.lit, classes)), F.array_position("scores", top).cast("int")).alias("class"),
             (1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - top))).alias("probability"),
@@ -170,22 +182,19 @@ def licence_notices(docs: DataFrame, classifier: Classifier, id_col: str = "doc_
     # Few lines are notices; their texts are fetched again instead of being carried along.
     line_text = F.element_at(F.split("text", "\n"), F.col("line") + 1)
     start = F.when(F.col("line") == 0, 0).otherwise(F.length(F.call_function("substring_index", "text", F.lit("\n"), "line")) + 1)
-    found = named.join(likely.distinct(), "doc_id").select("doc_id", start.alias("start"), line_text.alias("notice"), "class", "probability")
+    found = named.join(likely, ["doc_id", "digest"]).select("doc_id", "digest", start.alias("start"), line_text.alias("notice"), "class", "probability")
     templates = notices(spark).select(F.col("family").alias("class"), pair_keys(F.col("text")).alias("template"))
     by_class = F.broadcast(templates.groupBy("class").agg(F.collect_list("template").alias("templates")))
     share = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, pair_keys(F.col("notice")))) / F.size(t)))
     sure = (F.col("probability") >= SURE) & (F.col("template_share") >= CONFIRMED)
-    return (
-        found.distinct()
-        .join(by_class, "class")
-        .withColumn("template_share", share)
-        .select(
-            "doc_id",
-            "start",
-            (F.col("start") + F.length("notice")).alias("end"),
-            F.when(sure, F.col("class")).otherwise(UNKNOWN).alias("family"),
-            "probability",
-            "template_share",
-            "notice",
-        )
+    family = F.when(sure, F.col("class")).otherwise(UNKNOWN)
+    told = found.distinct().join(by_class, "class").withColumn("template_share", share).withColumn("family", family).withColumn("end", F.col("start") + F.length("notice"))
+    # Further terms join the notice before them.
+    in_text = Window.partitionBy("doc_id", "digest").orderBy("start")
+    follows = (F.col("family") == UNKNOWN) & (F.col("start") - F.lag("end").over(in_text) <= FURTHER)
+    heads = told.withColumn("head", ~F.coalesce(follows, F.lit(False))).withColumn("group", F.sum(F.col("head").cast("int")).over(in_text))
+    of_head = lambda c: F.min_by(c, "start").alias(c)
+    joined = heads.groupBy("doc_id", "digest", "group").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), *map(of_head, ["family", "probability", "template_share", "notice"])
     )
+    return joined.select("doc_id", "start", "end", "family", "probability", "template_share", "notice")
