@@ -19,6 +19,16 @@ def strict_utc_timestamp(text: Column) -> Column:
     )
 
 
+# The same form with a fraction of one to six digits, an offset in place of Z, or both.
+OTHER_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6}(Z|[+-][0-9]{2}:[0-9]{2})|[+-][0-9]{2}:[0-9]{2})$"
+OTHER_PATTERN = "yyyy-M-d'T'H:m:s[.SSSSSS]XXX"
+
+
+def other_utc_timestamp(text: Column) -> Column:
+    """The moment that ``text`` names with a fraction or an offset; NULL for all that :func:`strict_utc_timestamp` reads."""
+    return F.when(text.rlike(OTHER_SHAPE), F.try_to_timestamp(text, F.lit(OTHER_PATTERN)))
+
+
 def date_parts(ts: Column) -> list[Column]:
     """year, month and day (INT) of a UTC timestamp."""
     return [

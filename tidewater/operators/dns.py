@@ -545,3 +545,24 @@ def risky_clients(messages: DataFrame, domain_rules: DataFrame, risky: tuple[str
         )
         .where(F.col("risky_queries") > 0)
     )
+
+
+NAMED_DATA = ("CNAME", "NS", "PTR", "MX")
+
+
+def resolutions(messages: DataFrame) -> DataFrame:
+    """``name, type, data, first_seen, last_seen, responses``: what each name resolved to, and when.
+
+    Letter case doesn't matter in names, also where the data is one.  A response
+    that repeats a record counts once; repeats go before any row is shuffled.
+    """
+    small = lambda text: F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    record = lambda a: F.struct(
+        F.when(a["name"] == ".", ".").otherwise(bare_name(a["name"])).alias("name"),
+        a["type"].alias("type"),
+        F.when(a["type"].isin(*NAMED_DATA), small(a["data"])).otherwise(a["data"]).alias("data"),
+    )
+    seen = messages.where("is_response").select("captured_at", F.explode(F.array_distinct(F.transform("answers", record))).alias("r"))
+    return seen.select("r.*", "captured_at").groupBy("name", "type", "data").agg(
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"), F.count(F.lit(1)).alias("responses")
+    )

@@ -7,6 +7,8 @@ events, so every analytic here starts from :func:`dedup_events`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     return items.select("page_id", "position", "fetched_at", "polled_repository", "item")
 
 
-def _event_fields(v: Column, raw: Column) -> list[Column]:
+def _event_fields(v: Column, raw: Column, read_time: Callable[[Column], Column] = strict_utc_timestamp) -> list[Column]:
     """Validity reason (NULL when valid) and record fields of one parsed event item."""
     item_is_object = is_object(v, "$")
     missing = (
@@ -87,7 +89,7 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
         | ~key_present(v, "$.created_at")
         | ~key_present(v, "$.payload")
     )
-    ts = strict_utc_timestamp(text_at(v, "$.created_at"))
+    ts = read_time(text_at(v, "$.created_at"))
     reason = (
         F.when(~item_is_object, F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
@@ -105,15 +107,16 @@ def _event_fields(v: Column, raw: Column) -> list[Column]:
     ]
 
 
-def stage_items(pages: DataFrame) -> DataFrame:
+def stage_items(pages: DataFrame, read_time: Callable[[Column], Column] = strict_utc_timestamp) -> DataFrame:
     """Every item of the successful pages, plus one row per malformed page, each with its reason.
 
     Bodies and items are parsed once; :func:`accepted` and :func:`rejected`
     read the two outcomes from this one staging.  Columns: page_id,
-    fetched_at, position, reason, item and the record fields.
+    fetched_at, position, reason, item and the record fields.  ``read_time``
+    gives the time of an accepted ``created_at``, NULL for any other.
     """
     ok = _ok_pages(pages)
-    elements = parsed_elements(F.col("_items"), F.col("_values"), _event_fields)
+    elements = parsed_elements(F.col("_items"), F.col("_values"), lambda v, raw: _event_fields(v, raw, read_time))
     return stage_elements(ok, elements, F.col("_items").isNull(), F.col("body"), ["page_id", "fetched_at"])
 
 
@@ -425,3 +428,38 @@ def related_repositories(events: DataFrame, n: int = 10) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "repository", "rank", "related", "shared_users", "similarity"
     )
+
+
+def poll_spans(pages: DataFrame) -> DataFrame:
+    """``repository, start, end``: the time between the first and the last event of every page.
+
+    A page lists the events of the polled repository without gaps.  Pages that
+    name no repository or hold no valid event cover nothing.
+    """
+    polled = _ok_pages(pages).withColumn("polled", F.get_json_object("request", "$.repository"))
+    events = explode_elements(polled, parsed_elements(F.col("_items"), F.col("_values"), _event_fields), ["page_id", "polled"])
+    valid = events.where(F.col("reason").isNull() & F.col("polled").isNotNull())
+    return valid.groupBy("page_id", F.col("polled").alias("repository")).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end")
+    ).drop("page_id")
+
+
+def uncovered_times(spans: DataFrame) -> DataFrame:
+    """``repository, gap_start, gap_end, gap_seconds``: times between a repository's spans that none of them covers.
+
+    A gap ends where a span starts after all earlier ones have ended.  How far
+    the spans of earlier days reach is one value a day, so a task orders the
+    spans of one repository and day, never a repository's whole history.
+    """
+    spans = spans.withColumn("day", F.to_date("start"))
+    days = spans.groupBy("repository", "day").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("repository").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    reached = days.select("repository", "day", F.max("end").over(earlier).alias("reached"))
+    within = Window.partitionBy("repository", "day").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = spans.join(reached, ["repository", "day"]).withColumn("covered", F.greatest("reached", F.max("end").over(within)))
+    return covered.where(F.col("start") > F.col("covered")).select(
+        "repository",
+        F.col("covered").alias("gap_start"),
+        F.col("start").alias("gap_end"),
+        (F.unix_seconds("start") - F.unix_seconds("covered")).alias("gap_seconds"),
+    )

@@ -105,7 +105,7 @@ def article_id(url: Column, published_at: Column) -> Column:
     return F.sha2(F.concat(F.coalesce(url, F.lit("None")), published_at), 256)
 
 
-def _article_fields(v: Column, raw: Column) -> list[Column]:
+def _article_fields(v: Column, raw: Column, read_time: Callable[[Column], Column] = strict_utc_timestamp) -> list[Column]:
     """Validity reason (NULL when valid) and record fields of one parsed article."""
     item_is_object = is_object(v, "$")
     missing = (
@@ -118,7 +118,7 @@ def _article_fields(v: Column, raw: Column) -> list[Column]:
         | ~key_present(v, "$.publishedAt")
     )
     published = text_at(v, "$.publishedAt")
-    ts = strict_utc_timestamp(published)
+    ts = read_time(published)
     reason = (
         F.when(~item_is_object, F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
@@ -137,15 +137,16 @@ def _article_fields(v: Column, raw: Column) -> list[Column]:
     ]
 
 
-def stage_items(pages: DataFrame) -> DataFrame:
+def stage_items(pages: DataFrame, read_time: Callable[[Column], Column] = strict_utc_timestamp) -> DataFrame:
     """Every article of the successful pages, plus one row per page whose body is not
     valid JSON, each with its reason; bodies and articles are parsed once.
 
     Columns: page_id, fetched_at, category, language, position, reason, item
-    and the record fields.
+    and the record fields.  ``read_time`` gives the time of an accepted
+    ``publishedAt``, NULL for any other.
     """
     ok = _ok_pages(pages)
-    elements = parsed_elements(F.col("_items"), F.col("_values"), _article_fields)
+    elements = parsed_elements(F.col("_items"), F.col("_values"), lambda v, raw: _article_fields(v, raw, read_time))
     keep = ["page_id", "fetched_at", "category", "language"]
     return stage_elements(ok, elements, ~F.col("_valid_json"), F.col("body"), keep)
 

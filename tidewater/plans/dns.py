@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import dns
-from tidewater.session import ensure_utc
-from tidewater.sources.landed import read_table
+from tidewater.plans import resolutions
+from tidewater.session import ensure_utc, shared_dir
+from tidewater.sources.landed import read_table, table_path
 
 
 def _captures(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +88,13 @@ def dns_nxdomain_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def risky_domain_clients(spark: SparkSession, root: str) -> DataFrame:
     return dns.risky_clients(decoded(spark, root), read_table(spark, root, "domain_rules"))
+
+
+def passive_dns_history(spark: SparkSession, root: str) -> DataFrame:
+    """What every name resolved to and when, from one run per day of captures."""
+    captures, history = _captures(spark, root), shared_dir(spark, "resolutions")
+    landed = spark.read.parquet(table_path(root, "dns_captures"))
+    days = landed.select(F.to_date("captured_at").alias("day")).distinct().dropna().orderBy("day").collect()  # bounded by the calendar
+    for row in days:
+        resolutions.add_day(spark, captures, history, row.day)
+    return resolutions.read_history(spark, history)

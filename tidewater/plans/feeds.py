@@ -7,13 +7,15 @@ table read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import arxiv, dns, github, news
+from tidewater.operators import arxiv, dns, forecast, github, news
 from tidewater.operators.github import earliest_copy
-from tidewater.plans.ingest import FEEDS, load_paper_export, read_cold, read_hot, run_feed_ingest
-from tidewater.session import ensure_utc, shared_dir
+from tidewater.plans.ingest import FEEDS, load_paper_export, read_cold, read_hot, replay_quarantine, run_feed_ingest
+from tidewater.session import ensure_utc, shared_dir, stored
 from tidewater.sources.landed import read_table
 
 AS_OF = "2024-04-01 00:00:00"
@@ -212,3 +214,21 @@ def feed_freshness(spark: SparkSession, root: str, accuracy: int = 10_000) -> Da
         F.col("_q")[1].alias("p90_delay_seconds"),
         F.col("_q")[2].alias("p99_delay_seconds"),
     )
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Add the rejected events and articles whose only fault is another valid form of time to the stored ones."""
+    out, added = shared_dir(spark, "replay"), []
+    for feed in ("github", "news"):
+        feed_ingest(spark, root, feed, out_dir=out)
+        added.append(replay_quarantine(spark, read_table(spark, root, LANDED[feed]), out, feed))
+    return added[0].unionByName(added[1])
+
+
+def feed_volume_forecast(spark: SparkSession, root: str, start: str = "2024-03-25 00:00:00") -> DataFrame:
+    """Expected and true records per feed and hour in the week from ``start`` on, learned from the weeks before."""
+    times = [stored_times(spark, root, feed).select(F.lit(feed).alias("feed"), "timestamp") for feed in FEEDS]
+    counts = stored(forecast.hourly_counts(reduce(DataFrame.unionByName, times)), "hourly-counts")
+    model = stored(forecast.fit(counts, start), "volume-model")
+    ahead = forecast.forecast(model, list(FEEDS), start).join(counts, ["feed", "hour"], "left")
+    return ahead.select("feed", "hour", F.coalesce("records", F.lit(0)).alias("records"), "forecast")

@@ -93,3 +93,8 @@ def commits_citing_papers(spark: SparkSession, root: str, n: int = 1000) -> Data
 
 def related_repositories(spark: SparkSession, root: str) -> DataFrame:
     return gh.related_repositories(deduplicated_events(spark, root, "repository", "user"))
+
+
+def missed_event_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Times between the polls of a repository whose events no page lists, to be fetched again."""
+    return gh.uncovered_times(gh.poll_spans(_pages(spark, root)))

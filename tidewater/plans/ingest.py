@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidewater import schemas
-from tidewater.functions.times import as_of_literal, date_parts
+from tidewater.functions.times import as_of_literal, date_parts, other_utc_timestamp
 from tidewater.operators import arxiv, dns, github, news
 from tidewater.operators.github import earliest_copy
 from tidewater.plans.tiers import encoded, hot_window, in_few_files
@@ -542,6 +542,22 @@ def load_paper_export(spark: SparkSession, export: DataFrame, out_dir: str) -> N
     ingest_batch(spark, export, out_dir, PAPER_EXPORT, batch)
 
 
+def replay_quarantine(spark: SparkSession, landed: DataFrame, out_dir: str, feed: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Store the landed events or articles that are valid but for a fraction or an offset in their time.
+
+    Ingest rejected them for their time alone.  Other rejected items stay in
+    quarantine, and records whose id is stored already are left as they are.  Returns
+    ``feed, record_id, timestamp`` of the added records; a second run adds none.
+    """
+    items = {"github": github.stage_items, "news": news.stage_items}[feed]
+    nothing = lambda staged: FEEDS[feed].reject(staged).where(F.lit(False))
+    spec = replace(FEEDS[feed], stage=lambda pages: items(pages, other_utc_timestamp), reject=nothing)
+    batch = claim_batch(spark, out_dir, spec, f"replay-{uuid.uuid4()}", 0)
+    ingest_batch(spark, landed, out_dir, spec, batch, as_of=as_of)
+    added = read_batched(spark, out_dir, spec).where(F.col(BATCH) == batch)
+    return added.select(F.lit(feed).alias("feed"), F.col(spec.key).alias("record_id"), "timestamp")
+
+
 MESSAGE_QUARANTINE = T.StructType([T.StructField("message", T.StringType()), T.StructField("reason", T.StringType())])
 
 
