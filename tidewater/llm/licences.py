@@ -5,8 +5,8 @@ as notices are often wrapped.  A multinomial logistic regression over word pairs
 licence families, other licence-like statements and ordinary text apart.  It is
 trained on windows cut from the notices below and on ordinary paragraphs from a
 bounded sample of the corpus; an L1 penalty leaves few pairs with a weight.
-Probabilities are calibrated by a temperature fitted on held-out examples, and a
-family is named only above ``SURE``; the best template of that family must then
+Probabilities are calibrated by a temperature fitted on whole notices that a first
+model hasn't seen, and a family is named only above ``SURE``; the best template of that family must then
 share enough of its word pairs with the paragraph.  Every other paragraph that is
 more likely a notice than ordinary text is reported as ``unknown``, unless it directly
 follows a named one: then it holds further terms of that notice and counts as part of it.
@@ -38,6 +38,7 @@ SURE = 0.6
 CONFIRMED = 0.5  # share of a template's word pairs found in the paragraph
 ORDINARY_DOCS = 500  # documents whose paragraphs stand for ordinary text
 VOCABULARY = 2000  # word pairs of the notices
+LEARNER_TASKS = 2
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 WRAP = r"(?<=[^\n]{50}[^\n.!?:])\n(?=[^\n])"  # a line break inside a sentence
 FURTHER = 3  # characters between a notice and its further terms: line breaks
@@ -124,22 +125,27 @@ class Classifier:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
     classes = sorted([ORDINARY, *NOTICES])
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
-    rows = stored(examples(docs, id_col, text_col).withColumn("label", label).withColumn("held_out", F.pmod(F.xxhash64("family", "pairs"), F.lit(4)) == 0), "licence-examples")
+    rows = stored(examples(docs, id_col, text_col).withColumn("label", label), "licence-examples")
     vocabulary = CountVectorizer(inputCol="pairs", outputCol="features", binary=True, vocabSize=VOCABULARY).fit(rows.where(F.col("family") != ORDINARY))
     # Notices weigh the same however many cuts they have, ordinary text ten times as much.
     share = F.when(F.first("family") == ORDINARY, 10_000).otherwise(1000)
     counts = F.broadcast(rows.groupBy("label", "source").agg((share / F.count(F.lit(1))).alias("weight")))
-    ready = vocabulary.transform(rows.join(counts, ["label", "source"]))
+    # The sample is bounded; a step of the learner takes longer to start its tasks than to run them.
+    ready = stored(vocabulary.transform(rows.join(counts, ["label", "source"])).coalesce(LEARNER_TASKS), "licence-vectors").coalesce(LEARNER_TASKS)
     learner = LogisticRegression(family="multinomial", weightCol="weight", elasticNetParam=1.0, regParam=0.0005, maxIter=80, standardization=False)
-    model = learner.fit(ready.where(~F.col("held_out")))
-    # The temperature that makes held-out notices most likely.
+    # A notice is held out with all its cuts, and only if its family has another one to learn from.
+    siblings = [text for texts in NOTICES.values() for text in texts[1::3]]
+    held_out = F.when(F.col("family") == ORDINARY, F.pmod(F.xxhash64("pairs"), F.lit(4)) == 0).otherwise(F.col("source").isin(siblings))
+    unseen = learner.fit(ready.where(~held_out)).transform(ready.where(held_out & (F.size("pairs") > 0)))
+    # The temperature that makes the notices held out most likely.
     scores = vector_to_array("rawPrediction")
     losses = [
         F.avg(F.log(F.aggregate(scores, F.lit(0.0), lambda total, s: total + F.exp((s - F.array_max(scores)) / t))) - (F.element_at(scores, F.col("label").cast("int") + 1) - F.array_max(scores)) / t)
         for t in TEMPERATURES
     ]
-    measured = model.transform(ready.where(F.col("held_out") & (F.size("pairs") > 0))).agg(*losses).first()
+    measured = unseen.agg(*losses).first()
     temperature = min(zip(measured, TEMPERATURES))[1] if measured[0] is not None else 1.0
+    model = learner.fit(ready)
     matrix = model.coefficientMatrix.toArray()
     weights = {term: matrix[:, k].tolist() for k, term in enumerate(vocabulary.vocabulary) if matrix[:, k].any()}
     return Classifier(classes, weights, model.interceptVector.toArray().tolist(), temperature)
