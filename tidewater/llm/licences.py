@@ -40,7 +40,7 @@ ORDINARY_DOCS = 500  # documents whose paragraphs stand for ordinary text
 VOCABULARY = 2000  # word pairs of the notices
 LEARNER_TASKS = 2
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
-WRAP = r"(?<=[^\n]{50}[^\n.!?:])\n(?=[^\n])"  # a line break inside a sentence
+WRAP = r"\n(?<=[^\n]{50}[^\n.!?:]\n)(?=[^\n])"  # a line break inside a sentence; looks back at breaks only
 FURTHER = 3  # characters between a notice and its further terms: line breaks
 LICENCE_CUE = r"(?i)licen[cs]|copyright|rights reserved"  # not ordinary text
 
