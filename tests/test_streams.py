@@ -72,3 +72,11 @@ def test_alert_stream_equals_batch_after_a_restart(spark, scratch):
     got = alerts.final_episodes(spark.read.parquet(f"{scratch}/alerts")).collect()
     assert sorted(map(str, got)) == sorted(map(str, want))
     assert {r.rule for r in want} == {"unhealthy", "down", "lagging", "idle"} and any(r.ended_at is None for r in want)
+
+
+def test_alert_stream_aggregates_samples_without_sorting_them(spark, scratch, capsys):
+    rules = [{"name": "lagging", "metric": "lag", "matchers": {"group": "0"}, "op": ">", "threshold": 40.0, "for_seconds": 30, "severity": "warn"}]
+    samples = spark.readStream.schema("ts timestamp, metric string, labels string, value double").parquet(scratch)
+    alerts.alert_stream(samples, rules).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

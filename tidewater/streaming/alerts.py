@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 from tidewater.operators.metrics import END, HEALTH_JOBS, LOOKBACK_SECONDS, RANGE_SECONDS, STEP_SECONDS, holds, match, with_series
 
 HEALTH = "service_health"
+RULES_PER_NUMBER = 62
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE = "pending_us long, firing_us long, last_us long"
 OUT = "rule string, severity string, series string, pending_us long, firing_us long, ended_us long, resolved boolean"
@@ -102,27 +104,35 @@ def alert_stream(
 
     s = with_series(samples.withWatermark("ts", f"{lookback_seconds} seconds"))
     read = s.where(F.when(F.col("ts").isNotNull(), is_health | is_gauge))
+    # The rules that read a series go along as the bits of numbers: Spark aggregates numbers in a hash table,
+    # texts only after sorting every sample once for each of its steps.
+    readers = {n: (F.col("metric") == r["metric"]) & match({k: ("=", v) for k, v in r["matchers"].items()}) for n, r in enumerate(rules) if r["metric"] != HEALTH}
+    flags = {"for_health": is_health.cast("long")}
+    for first in range(0, len(rules), RULES_PER_NUMBER):
+        bits = [F.when(readers[n], F.lit(1 << n - first)).otherwise(F.lit(0)).cast("long") for n in range(first, min(first + RULES_PER_NUMBER, len(rules))) if n in readers]
+        flags[f"rules_{first}"] = reduce(Column.bitwiseOR, bits, F.lit(0).cast("long"))
     # A step t sees the samples in (t - lookback, t]; windows include their start and exclude their end.
     offset = (first_us - lookback_seconds * 1_000_000 + 1) % step_us
     steps = F.window("ts", f"{lookback_seconds} seconds", f"{step_seconds} seconds", f"{offset} microseconds").alias("window")
-    latest = read.groupBy(steps, "series").agg(F.max_by(F.struct("value", "metric", "labels"), "ts").alias("l")).select("window", "series", "l.*")
+    read = read.select("ts", "series", "value", *[flag.alias(name) for name, flag in flags.items()])
+    latest = read.groupBy(steps, "series").agg(*[F.max_by(c, "ts").alias(c) for c in ("value", *flags)])
 
-    latest = latest.withColumn("lab", F.from_json("labels", "map<string,string>"))
-    target = F.explode(F.array_compact(F.array(F.when(is_health, F.lit(HEALTH)), F.when(is_gauge, F.col("series")))))
+    gauge_rules = [c for c in flags if c != "for_health"]
+    wanted = reduce(Column.__or__, [F.col(c) != 0 for c in gauge_rules], F.lit(False))
+    target = F.explode(F.array_compact(F.array(F.when(F.col("for_health") == 1, F.lit(HEALTH)), F.when(wanted, F.col("series")))))
     known = F.when(~F.isnan("value"), F.col("value"))
     values = (
-        latest.select("window", target.alias("target"), "metric", "labels", "value", known.alias("known"))
+        latest.select("window", target.alias("target"), "value", *gauge_rules, known.alias("known"))
         .groupBy("window", "target")
-        .agg((100.0 * F.sum("known") / F.count("known")).alias("health"), F.max(F.struct("metric", "labels", "value")).alias("v"))
-        .select("window", "target", "health", "v.*")
-        .withColumn("lab", F.from_json("labels", "map<string,string>"))
+        .agg((100.0 * F.sum("known") / F.count("known")).alias("health"), *[F.max(c).alias(c) for c in ("value", *gauge_rules)])
     )
 
     def holding(n: int, rule: dict) -> Column:
         if rule["metric"] == HEALTH:
             applies, value = F.col("target") == HEALTH, F.col("health")
         else:
-            applies = (F.col("target") != HEALTH) & (F.col("metric") == rule["metric"]) & match({k: ("=", v) for k, v in rule["matchers"].items()})
+            bit = F.lit(1 << n % RULES_PER_NUMBER).cast("long")
+            applies = (F.col("target") != HEALTH) & (F.col(f"rules_{n - n % RULES_PER_NUMBER}").bitwiseAND(bit) != 0)
             value = F.col("value")
         return F.when(applies & holds(F.lit(rule["op"]), value, F.lit(rule["threshold"])), F.lit(n))
 
