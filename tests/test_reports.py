@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from tidewater.operators import arxiv, dns, github, news, similarity
 from tidewater.plans.ingest import ARXIV, load_paper_export, read_cold, read_quarantine
@@ -23,6 +24,14 @@ def test_related_repositories(spark):
     assert github.related_repositories(events, n=1).count() == 3
 
 
+def test_related_repositories_exchange_no_pairs_of_names(spark, capsys):
+    rows = [("1", "b/z", "u"), ("2", "a/y", "U"), ("3", "c/é", "u"), ("4", "b/z", "v")]
+    related = github.related_repositories(spark.createDataFrame(rows, "event_id string, repository string, user string"), n=1)
+    related.explain()
+    assert not re.search(r"hashpartitioning\(repository#\d+, related#", capsys.readouterr().out)
+    assert sorted(map(tuple, related.collect())) == [("a/y", 1, "c/é", 1, 1.0), ("b/z", 1, "a/y", 1, 0.5), ("c/é", 1, "a/y", 1, 1.0)]
+
+
 def test_paper_revisions(spark):
     rows = [("p", 1, at(5), 2, "T", "late copy"), ("p", 1, at(1), 9, "T", "A"), ("p", 3, at(7), 3, "T", None),
             ("p", 4, at(8), 4, "U", None), ("q", 2, at(2), 1, "Q", "B")]
