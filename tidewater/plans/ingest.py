@@ -30,7 +30,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +41,7 @@ from tidewater.functions.times import as_of_literal, date_parts, other_utc_times
 from tidewater.operators import arxiv, dns, github, news
 from tidewater.operators.github import earliest_copy
 from tidewater.plans.tiers import encoded, hot_window, in_few_files
+from tidewater.session import PART_BYTES, parts_of, shuffled_in_parts
 from tidewater.session import stored as written
 
 BATCH = "_batch_id"
@@ -56,7 +56,6 @@ MERGED_DAYS = T.StructType(
 )
 HOT_DAYS = 10
 HOT_FILE_ROWS = 1_000_000
-PART_BYTES = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -348,15 +347,14 @@ def enrich(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
     return df
 
 
-def in_parts(landed: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def in_parts(landed: DataFrame, part_bytes: int = PART_BYTES, parts: int | None = None) -> DataFrame:
     """Landed rows dealt out so that a task parses and caches about ``part_bytes`` of text.
 
     Landed files are packed many times smaller than their items, so a task for each
-    split of a file would hold more with every larger file.
+    split of a file would hold more with every larger file.  ``parts`` is their number
+    where it is known already.
     """
-    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in landed.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-    total = landed.agg(F.sum(reduce(Column.__add__, texts, F.lit(0)).cast("long"))).first()[0] or 0
-    parts = -(-total // part_bytes)
+    parts = parts_of(landed, part_bytes) if parts is None else parts
     return landed if landed.rdd.getNumPartitions() >= parts else landed.repartition(parts, landed.columns[0])
 
 
@@ -376,10 +374,23 @@ def ingest_batch(
     or replayed batch neither loses nor repeats rows.  ``steps`` are user
     transforms applied to the accepted records (see :func:`enrich`).
     """
+    parts = parts_of(landed)
+    with shuffled_in_parts(spark, parts):
+        return _store_batch(spark, in_parts(landed, parts=parts), out_dir, spec, batch_id, as_of, steps)
+
+
+def _store_batch(
+    spark: SparkSession,
+    landed: DataFrame,
+    out_dir: str,
+    spec: FeedSpec,
+    batch_id: int,
+    as_of: str,
+    steps: Sequence[Callable[[DataFrame], DataFrame]],
+) -> dict[str, int]:
     paths = table_paths(out_dir, spec)
     cached: list[DataFrame] = []
     try:
-        landed = in_parts(landed)
         staged = (spec.stage(landed) if spec.stage else landed).persist()
         cached.append(staged)
         accepted = enrich(spec.accept(staged), steps).persist()

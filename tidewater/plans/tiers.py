@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.times import as_of_literal
+from tidewater.session import parts_of, shuffle_tasks
 
 HOT_DAYS = 10
 
@@ -138,7 +139,7 @@ def cluster_layout(
     skip most files.
     """
     spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(shuffle_tasks(spark), parts_of(df))
     rows, folders = encoded(df, partitions)  # the writer keeps the order of rows that are sorted by its folders
     laid = rows.repartitionByRange(n, *folders, cluster_by[0]).sortWithinPartitions(*folders, *cluster_by)
     laid.write.mode("errorifexists").partitionBy(*folders).parquet(dst_path)
@@ -190,7 +191,7 @@ def zorder_layout(
     of a frequent key are spread over files by their time.
     """
     spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(shuffle_tasks(spark), parts_of(df))
     seconds = F.unix_seconds("timestamp") - F.unix_seconds(F.to_timestamp(F.to_date("timestamp")))
     tb = F.floor(seconds * F.lit(2**bits) / F.lit(86400)).cast("long")
     z = df.withColumn("_z", morton(key_ranks(df, key, 2**bits), tb, bits))
