@@ -56,3 +56,12 @@ def test_distinct_estimate_counts_empty_text_but_no_nulls(spark):
     got = dict(spark.createDataFrame(rows, "k string, v string").groupBy("k").agg(distinct_estimate("v")).collect())
     assert (got["a"], got["b"]) == (2, 0)
     assert abs(got["c"] - 5000) < 250
+
+
+def test_records_meet_the_recent_table_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    records = spark.createDataFrame(RECORDS, ingest.GITHUB.record)
+    ingest.store_records(spark, records, scratch, ingest.GITHUB, 1, in_cold=F.lit(True), in_hot=F.col("event_id") != "3")
+    monkeypatch.setattr(feeds, "parts_of", lambda rows: 9)
+    found = feeds.records_in_tiers(spark, scratch)
+    assert "hashpartitioning(_key" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 9), REPARTITION_BY_NUM" in plan
+    assert sorted((r.record_id, r.in_hot) for r in found.collect()) == [("1", True), ("2", True), ("3", False)]
